@@ -37,7 +37,7 @@ def _check(profile: str) -> None:
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     """A date from integer parts, NULL for impossible calendar dates."""
     text = F.format_string("%04d-%d-%d", y, m, d)
-    return F.try_to_date(text, F.lit("yyyy-M-d"))
+    return F.try_to_date(text, "yyyy-M-d")
 
 
 def clean_date(c: Column) -> Column:
