@@ -526,3 +526,22 @@ def normalize_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelscope.operators.entities import normalize_entities as split
 
     return split(read_table(spark, data_dir, "snapshots")).posts
+
+
+# ---------------------------------------------------------------- forecasts
+
+TRAIN_BEFORE = dt.date(2026, 2, 15)
+SCORE_TO = dt.date(2026, 3, 10)
+
+
+def winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelscope.operators.forecast import winner_forecast as forecast
+
+    d = _derived(spark, data_dir, False, False)
+    return forecast(d.snapshots, d.latest, TRAIN_BEFORE, TRAIN_BEFORE, SCORE_TO)
+
+
+def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelscope.operators.forecast import next_snapshot_forecast
+
+    return next_snapshot_forecast(read_table(spark, data_dir, "snapshots"))
