@@ -74,7 +74,7 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir, False, False)
-    return scoring.outlier_flags(d.latest, d.medians)
+    return scoring.outlier_flags(d.shared_latest, d.medians)
 
 
 def notable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,8 +318,8 @@ def _store(spark: SparkSession, data_dir: str, label: str):
     from reelscope.session import new_run_dir
     from reelscope.sources.tables import table_path
 
-    store = TableStore(spark, new_run_dir(spark, label))
-    store.attach("snapshots", table_path(data_dir, "snapshots"))
+    store = TableStore(spark, new_run_dir(spark, label), fresh=True)
+    store.attach("snapshots", table_path(data_dir, "snapshots"), commit=False)
     return store
 
 
@@ -412,7 +412,7 @@ def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelscope.operators.export import pending_from_latest
 
     d = _derived(spark, data_dir, False, False)
-    return pending_from_latest(d.latest, d.medians)
+    return pending_from_latest(d.shared_latest, d.medians)
 
 
 def link_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,7 +500,7 @@ def stitched_account_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
     checkpoint_root(spark)
     d = _derived(spark, data_dir, False, False)
-    return stitched(d.latest, account_clusters(d.snapshots))
+    return stitched(d.shared_latest, account_clusters(d.snapshots))
 
 
 def approx_account_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,6 @@ def drop_legacy_columns(store: TableStore) -> DataFrame:
     """
     current = store.read("snapshots")
     present = [c for c in LEGACY_COLUMNS if c in current.columns]
-    store.put("snapshots", current.drop(*present))
+    store.commit(snapshots=store.write_by_date("snapshots", current.drop(*present), "scrape_date"))
     refresh_derived(store)
     return store.read("snapshots")

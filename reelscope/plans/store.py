@@ -11,11 +11,17 @@ and commits again; nothing is appended twice.
 The log is itself a small Parquet dataset (one ``seq=N`` partition per
 commit) so it works on any file system Spark writes to.  One writer per store
 is assumed, as with a scheduled import.
+
+Large tables are kept *by date*: one directory per value of a date column,
+listed in a manifest (one row per date).  A new version rewrites only the
+dates it touches and lists the untouched directories of the previous version
+unchanged, so a daily import rewrites a few days, not the whole history.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +29,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """Open the store at ``root``; ``fresh`` declares a new, empty folder
+        (nothing is read until the first commit)."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: dict[str, str] | None = None
-        self._seq: int | None = None
+        self._entries: dict[str, str] | None = {} if fresh else None
+        self._seq: int | None = 0 if fresh else None
 
     # ------------------------------------------------------------------ log
     @property
@@ -75,9 +83,17 @@ class TableStore:
         self._entries, self._seq = entries, seq
 
     # ------------------------------------------------------------------ data
-    def attach(self, name: str, path: str) -> None:
-        """Register an existing Parquet table as the current version of ``name``."""
-        self.commit(**{name: path})
+    def attach(self, name: str, path: str, commit: bool = True) -> None:
+        """Register an existing Parquet table as the current version of ``name``.
+
+        With ``commit=False`` the table is in force for this handle at once and
+        is written to the log with the next commit.
+        """
+        if commit:
+            self.commit(**{name: path})
+        else:
+            self.entries()
+            self._entries[name] = path
 
     def new_path(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
@@ -92,9 +108,50 @@ class TableStore:
         return path
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        path = self.path(name)
+        if not self.is_by_date(name):
+            return self.spark.read.parquet(path)
+        dirs = sorted(self.manifest(name).values())
+        schema = self.spark.read.parquet(f"{path}/_schema").schema
+        if not dirs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*dirs)
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
         """Write and commit one table; return it read back from storage."""
         self.commit(**{name: self.write(name, df)})
         return self.read(name)
+
+    # ------------------------------------------------------------------ by date
+    def is_by_date(self, name: str) -> bool:
+        return "/_manifests/" in self.path(name)
+
+    def manifest(self, name: str) -> dict[str | None, str]:
+        """Date (as text, None for NULL dates) -> directory of the current version."""
+        rows = self.spark.read.parquet(self.path(name)).select("part", "path").collect()
+        return {r.part: r.path for r in rows}
+
+    def write_by_date(
+        self, name: str, df: DataFrame, date_col: str, keep: dict[str | None, str] | None = None
+    ) -> str:
+        """Write ``df`` as one directory per date and return a manifest path
+        (not yet committed) listing those directories plus ``keep``."""
+        token = uuid.uuid4().hex
+        version = f"{self.root}/{name}/v-{token}"
+        df.withColumn("_part", F.col(date_col).cast("string")).write.mode("errorifexists").partitionBy(
+            "_part"
+        ).parquet(version)
+        entries: dict[str | None, str] = dict(keep or {})
+        try:
+            files = self.spark.read.parquet(version).inputFiles()
+        except AnalysisException:
+            files = []
+        for f in files:
+            directory = f.rsplit("/", 1)[0]
+            value = unquote(directory.rsplit("/_part=", 1)[1])
+            entries[None if value == "__HIVE_DEFAULT_PARTITION__" else value] = directory
+        manifest = f"{self.root}/{name}/_manifests/m-{token}"
+        rows = [(k, v) for k, v in sorted(entries.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))]
+        self.spark.createDataFrame(rows, "part string, path string").coalesce(1).write.parquet(manifest)
+        self.spark.createDataFrame([], df.schema).write.parquet(f"{manifest}/_schema")
+        return manifest

@@ -103,3 +103,23 @@ def test_export_columns(spark, sf_small, scratch_dir):
         if not r.model_ids:
             assert r.vertical_ids == []
     assert set(store.read("snapshots").columns) == set(SNAPSHOT_COLUMNS)
+
+
+def test_date_scoped_merge_equals_full_merge(spark, scratch_dir):
+    base = golden_snapshots(spark)
+    store = TableStore(spark, f"{scratch_dir}/store", fresh=True)
+    store.commit(snapshots=store.write_by_date("snapshots", base, "scrape_date"))
+    payload = base.select("row_key", *PAYLOAD_COLUMNS)
+    moved = payload.where(F.col("row_key") == "p4__2026-03-03").withColumn("scrape_date", F.lit("2026-03-05").cast("date"))
+    undated = payload.where(F.col("row_key") == "p2__2026-03-02").withColumn("scrape_date", F.lit(None).cast("date"))
+    fresh = payload.where(F.col("row_key") == "p5__2026-03-03").withColumn("row_key", F.lit("p7__2026-03-06"))
+    incoming = moved.unionByName(undated).unionByName(fresh)
+    expected = rows_of(merge_snapshots(base, incoming, T0).collect())
+    from reelscope.plans.merge import upsert_into_store
+
+    store.commit(snapshots=upsert_into_store(store, incoming, T0))
+    assert rows_of(store.read("snapshots").collect()) == expected
+    assert None in store.manifest("snapshots")
+    # Untouched dates keep their directories.
+    again = TableStore(spark, f"{scratch_dir}/store")
+    assert again.manifest("snapshots")["2026-03-01"] == store.manifest("snapshots")["2026-03-01"]
