@@ -63,7 +63,8 @@ def winner_forecast(
     from pyspark.ml.functions import vector_to_array
 
     feats = early_features(snapshots, latest)
-    train = feats.where(F.col("post_timestamp") < F.lit(train_before))
+    # A post whose latest views are unknown has no label; it can still be scored.
+    train = feats.where((F.col("post_timestamp") < F.lit(train_before)) & F.col("label").isNotNull())
     score = feats.where(F.col("post_timestamp").between(F.lit(score_from), F.lit(score_to)))
     pipeline = Pipeline(
         stages=[
