@@ -30,4 +30,7 @@ def read_daily_exports(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     first = F.min("_seq").over(Window.partitionBy("delivery"))
-    return raw.withColumn("row_no", F.col("_seq") - first + 2).select("delivery", "row_no", *DAILY_CELLS)
+    # The CSV parser reads an empty field as NULL; in a sheet export every row
+    # has all 25 cells, so NULL means an empty cell and is read back as text.
+    cells = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in DAILY_CELLS]
+    return raw.withColumn("row_no", F.col("_seq") - first + 2).select("delivery", "row_no", *cells)
