@@ -545,3 +545,14 @@ def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelscope.operators.forecast import next_snapshot_forecast
 
     return next_snapshot_forecast(read_table(spark, data_dir, "snapshots"))
+
+
+# ---------------------------------------------------------------- further rollups
+
+
+def owner_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.owner_winner_stats(_derived(spark, data_dir, True, False).scored)
+
+
+def content_type_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.content_type_winner_stats(_derived(spark, data_dir, True, False).scored)

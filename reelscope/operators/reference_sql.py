@@ -184,3 +184,16 @@ DASHBOARD_TIMELINE_SQL = _with(
 FILTER_COMBINATIONS_SQL = _with(
     f"SELECT DISTINCT qm, curr_tm AS tm, team, curr_vert FROM post_context WHERE model_stage_name IN {_ACTIVE}"
 )
+OWNER_WINNER_STATS_SQL = _with(
+    "SELECT owner, qm, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
+    "CAST(count_if(met_multiplier) AS BIGINT) AS outlier_count, "
+    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct FROM scored_posts GROUP BY owner, qm"
+)
+CONTENT_TYPE_WINNER_STATS_SQL = _with(
+    "SELECT content_format, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
+    "CAST(count_if(met_multiplier) AS BIGINT) AS outlier_count, "
+    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct, "
+    f"{_rate('count_if(met_multiplier)', 'count(*)')} AS outlier_rate_pct FROM ("
+    "  SELECT *, CASE WHEN lower(trim(content_type)) LIKE '%reel%' THEN 'reel' ELSE lower(trim(content_type)) END"
+    "  AS content_format FROM scored_posts) GROUP BY content_format"
+)

@@ -78,3 +78,25 @@ def stacked_winner_stats(rows: DataFrame, threshold: float = WINNER_VIEWS) -> Da
         "winner_count",
     )
     return _with_rate(out)
+
+
+def owner_winner_stats(scored: DataFrame) -> DataFrame:
+    """Per owner (NULL is one group) with the owner's manager: posts, winners, outliers, rate."""
+    out = scored.groupBy("owner", "qm").agg(*_counts("flag"), F.count_if(F.col("met_multiplier")).alias("outlier_count"))
+    return _with_rate(out).select("owner", "qm", "total_posts", "winner_count", "outlier_count", "winner_rate_pct")
+
+
+def content_format(col) -> "F.Column":
+    """Content type folded to a format: anything naming a reel is 'reel', else the trimmed lower-case type."""
+    low = F.lower(F.trim(col))
+    return F.when(low.contains("reel"), F.lit("reel")).otherwise(low)
+
+
+def content_type_winner_stats(scored: DataFrame) -> DataFrame:
+    """Per content format: posts, winners, outliers and both rates, to compare formats."""
+    out = scored.groupBy(content_format(F.col("content_type")).alias("content_format")).agg(
+        *_counts("flag"), F.count_if(F.col("met_multiplier")).alias("outlier_count")
+    )
+    return _with_rate(out).withColumn(
+        "outlier_rate_pct", rate_pct(F.col("outlier_count"), F.col("total_posts"))
+    ).select("content_format", "total_posts", "winner_count", "outlier_count", "winner_rate_pct", "outlier_rate_pct")
