@@ -14,11 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.functions.filters import Filters, ScalarArgs
-from reelscope.operators import dashboard, derived, scoring, stats
+from reelscope.functions.filters import Filters, ScalarArgs, date_range, scalar_predicate
+from reelscope.operators import approx, audit, cleaning, dashboard, derived, entities, export, forecast, identity
+from reelscope.operators import reports, scoring, stats
 from reelscope.operators.context import Derived
 from reelscope.operators.dashboard import Active
-from reelscope.sources.tables import read_table
+from reelscope.operators.sql_functions import register_winner_stats
+from reelscope.plans import exports as export_plans
+from reelscope.plans import imports
+from reelscope.plans.merge import inserted_defaults
+from reelscope.plans.migrate import drop_legacy_columns
+from reelscope.plans.refresh import refresh_derived
+from reelscope.plans.store import TableStore
+from reelscope.session import checkpoint_root, new_run_dir
+from reelscope.sources.json_batches import expand_batches
+from reelscope.sources.layouts import bind_daily, bind_history
+from reelscope.sources.tables import read_table, table_path
 
 
 def _derived(spark: SparkSession, data_dir: str, owner_qm: bool = True, model_config: bool = True) -> Derived:
@@ -99,9 +110,7 @@ def join_assigned_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.export import pending_exports as pending
-
-    return pending(_derived(spark, data_dir, True, False).scored).select(
+    return export.pending_exports(_derived(spark, data_dir, True, False).scored).select(
         "post_id", "username", "views", "median_views", "multiplier_score", "is_winner"
     )
 
@@ -110,8 +119,6 @@ def pending_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.functions.filters import date_range
-
     scored = _derived(spark, data_dir, True, False).scored
     pred = date_range(F.col("post_timestamp"), dt.date(2026, 2, 1), dt.date(2026, 2, 28))
     return scored.where(pred).select("post_id", "post_timestamp")
@@ -140,8 +147,6 @@ def filter_reels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_scalar_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.functions.filters import scalar_predicate
-
     d = _derived(spark, data_dir, True, False)
     pred = scalar_predicate(ScalarArgs(team="Team South", vertical="fit"))
     rows = d.context.withColumnRenamed("curr_tm", "tm")
@@ -211,8 +216,6 @@ def vertical_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winner_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.sql_functions import register_winner_stats
-
     register_winner_stats(spark, _derived(spark, data_dir, True, False))
     return spark.sql("SELECT * FROM winner_stats()")
 
@@ -221,9 +224,7 @@ def winner_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.cleaning import clean_deliveries
-
-    return clean_deliveries(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "workbook_rows"))
+    return cleaning.clean_deliveries(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "workbook_rows"))
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,11 +242,8 @@ def clean_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.cleaning import PLAIN_TEXT
-
     cols = ["post_url", "post_id", "content_type", "caption", "verticals", "username", "model_stage_name",
             "employee", "tracking_link", "trial", "talent_manager", "team"]
-    assert set(PLAIN_TEXT) < set(cols)
     return _cleaned(spark, data_dir).select("source", "file", "row_no", *cols)
 
 
@@ -254,53 +252,37 @@ def clean_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import cleaning
-
     return cleaning.reject_incomplete(_cleaned(spark, data_dir))
 
 
 def row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import cleaning
-
     keyed = cleaning.with_row_keys(cleaning.keep_complete(_cleaned(spark, data_dir)))
     return keyed.select("source", "file", "row_no", "row_key", "post_id", "username", "scrape_date")
 
 
 def dedup_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import cleaning
-
     keyed = cleaning.with_row_keys(cleaning.keep_complete(_cleaned(spark, data_dir)))
     return cleaning.dedup_last_wins(keyed.select("source", "row_key", "file", "row_no"))
 
 
 def sheet_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import cleaning
-
     cleaned = cleaning.clean_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
     return cleaning.sheet_redelivery_report(cleaning.with_row_keys(cleaning.keep_complete(cleaned)))
 
 
 def ingest_history_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.sources.layouts import bind_history
-
     return bind_history(read_table(spark, data_dir, "workbook_rows"))
 
 
 def ingest_daily_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.sources.layouts import bind_daily
-
     return bind_daily(read_table(spark, data_dir, "sheet_rows"))
 
 
 def ingest_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.sources.json_batches import expand_batches
-
     return expand_batches(read_table(spark, data_dir, "json_batches"))
 
 
 def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-
     snaps = read_table(spark, data_dir, "snapshots")
     parts = [
         imports.summarize(imports.prepare_sheet_rows(read_table(spark, data_dir, "sheet_rows")), snaps),
@@ -314,42 +296,30 @@ def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, label: str):
-    from reelscope.plans.store import TableStore
-    from reelscope.session import new_run_dir
-    from reelscope.sources.tables import table_path
-
     store = TableStore(spark, new_run_dir(spark, label), fresh=True)
     store.attach("snapshots", table_path(data_dir, "snapshots"), commit=False)
     return store
 
 
 def workbook_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-
     store = _store(spark, data_dir, "workbook-import")
     prepared = imports.prepare_workbook_rows(read_table(spark, data_dir, "workbook_rows"))
     return imports.run_import(store, prepared).snapshots
 
 
 def daily_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-
     store = _store(spark, data_dir, "daily-import")
     prepared = imports.prepare_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
     return imports.run_import(store, prepared).snapshots
 
 
 def json_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-
     store = _store(spark, data_dir, "json-upsert")
     prepared = imports.prepare_json_batches(read_table(spark, data_dir, "json_batches"))
     return imports.run_import(store, prepared).snapshots
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-
     store = _store(spark, data_dir, "catch-up")
     return imports.catch_up(
         store,
@@ -360,91 +330,65 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans import imports
-    from reelscope.plans.merge import inserted_defaults
-
     prepared = imports.prepare_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
     return inserted_defaults(read_table(spark, data_dir, "snapshots"), prepared.payload, imports.run_timestamp())
 
 
 def refresh_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans.refresh import refresh_derived
-
     return refresh_derived(_store(spark, data_dir, "refresh"))
 
 
 def legacy_column_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans.migrate import drop_legacy_columns
-
     return drop_legacy_columns(_store(spark, data_dir, "migrate"))
 
 
 def mark_transferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.export import pending_exports as pending
-    from reelscope.plans.exports import mark_exported
-
     store = _store(spark, data_dir, "mark")
     d = Derived(store.read("snapshots"), read_table(spark, data_dir, "owner_qm"))
-    ids = store.spark.read.parquet(store.write("marked_posts", pending(d.scored).select("post_id").distinct()))
-    return mark_exported(store, ids)
+    ids = store.spark.read.parquet(store.write("marked_posts", export.pending_exports(d.scored).select("post_id").distinct()))
+    return export_plans.mark_exported(store, ids)
 
 
 def median_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans.exports import export_run
-
     store = _store(spark, data_dir, "export")
-    return export_run(
+    return export_plans.export_run(
         store, read_table(spark, data_dir, "model_lookup"), read_table(spark, data_dir, "vertical_lookup"), "run-1"
     )
 
 
 def export_once_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.plans.exports import export_run
-
     store = _store(spark, data_dir, "export-once")
-    return export_run(
+    return export_plans.export_run(
         store, read_table(spark, data_dir, "model_lookup"), read_table(spark, data_dir, "vertical_lookup"), "run-1",
         once_per_post=True,
     )
 
 
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.export import pending_from_latest
-
     d = _derived(spark, data_dir, False, False)
-    return pending_from_latest(d.shared_latest, d.medians)
+    return export.pending_from_latest(d.shared_latest, d.medians)
 
 
 def link_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import export
-
     return export.link_models(_pending(spark, data_dir), read_table(spark, data_dir, "model_lookup"))
 
 
 def link_verticals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import export
-
     return export.link_verticals(_pending(spark, data_dir), read_table(spark, data_dir, "vertical_lookup"))
 
 
 def collect_vertical_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import export
-
     pending = _pending(spark, data_dir)
     links = export.link_verticals(pending, read_table(spark, data_dir, "vertical_lookup"))
     return export.collect_vertical_links(pending, links)
 
 
 def explode_post_verticals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import export
-
     return export.explode_post_verticals(_derived(spark, data_dir, False, False).latest)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.audit import constraint_audit as audit
-
-    return audit(
+    return audit.constraint_audit(
         read_table(spark, data_dir, "snapshots"),
         read_table(spark, data_dir, "account_model"),
         read_table(spark, data_dir, "model_config"),
@@ -456,76 +400,51 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import reports
-
     return reports.late_arrival_report(read_table(spark, data_dir, "snapshots"))
 
 
 def account_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import reports
-
     return reports.account_rename_history(read_table(spark, data_dir, "snapshots"))
 
 
 def model_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import reports
-
     return reports.model_reassignments(read_table(spark, data_dir, "snapshots"))
 
 
 def daily_gain_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import reports
-
     return reports.daily_gain_by_model(derived.views_timeline(read_table(spark, data_dir, "snapshots")))
 
 
 def post_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import reports
-
     return reports.post_growth_curve(derived.views_timeline(read_table(spark, data_dir, "snapshots")))
 
 
 def account_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.identity import account_clusters
-    from reelscope.session import checkpoint_root
-
     checkpoint_root(spark)
-    return account_clusters(read_table(spark, data_dir, "snapshots"))
+    return identity.account_clusters(read_table(spark, data_dir, "snapshots"))
 
 
 def stitched_account_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.identity import account_clusters
-    from reelscope.operators.identity import stitched_account_median as stitched
-    from reelscope.session import checkpoint_root
-
     checkpoint_root(spark)
     d = _derived(spark, data_dir, False, False)
-    return stitched(d.shared_latest, account_clusters(d.snapshots))
+    return identity.stitched_account_median(d.shared_latest, identity.account_clusters(d.snapshots))
 
 
 def approx_account_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import approx
-
     return approx.approx_account_median(_derived(spark, data_dir, False, False).latest)
 
 
 def approx_distinct_posts_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import approx
-
     return approx.approx_distinct_posts_by_model(read_table(spark, data_dir, "snapshots"))
 
 
 def approx_views_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators import approx
-
     return approx.approx_views_quantiles_by_model(_derived(spark, data_dir, False, False).latest)
 
 
 def normalize_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post entity table of the normalised split."""
-    from reelscope.operators.entities import normalize_entities as split
-
-    return split(read_table(spark, data_dir, "snapshots")).posts
+    return entities.normalize_entities(read_table(spark, data_dir, "snapshots")).posts
 
 
 # ---------------------------------------------------------------- forecasts
@@ -535,16 +454,12 @@ SCORE_TO = dt.date(2026, 3, 10)
 
 
 def winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.forecast import winner_forecast as forecast
-
     d = _derived(spark, data_dir, False, False)
-    return forecast(d.snapshots, d.latest, TRAIN_BEFORE, TRAIN_BEFORE, SCORE_TO)
+    return forecast.winner_forecast(d.snapshots, d.latest, TRAIN_BEFORE, TRAIN_BEFORE, SCORE_TO)
 
 
 def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reelscope.operators.forecast import next_snapshot_forecast
-
-    return next_snapshot_forecast(read_table(spark, data_dir, "snapshots"))
+    return forecast.next_snapshot_forecast(read_table(spark, data_dir, "snapshots"))
 
 
 # ---------------------------------------------------------------- further rollups

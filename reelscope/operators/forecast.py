@@ -21,6 +21,11 @@ EARLY_DAYS = 3
 FEATURES = ["log_views", "log_likes", "log_comments", "age_days", "log_views_per_day"]
 
 
+def _log1p(c):
+    """log(1 + x) of a counter, reading NULL and negatives as 0."""
+    return F.log1p(F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0)))
+
+
 def early_features(snapshots: DataFrame, latest: DataFrame, days: int = EARLY_DAYS) -> DataFrame:
     """Per post, counters of its newest snapshot within ``days`` of publishing."""
     pub = latest.where(F.col("post_timestamp").isNotNull()).select(
@@ -33,16 +38,15 @@ def early_features(snapshots: DataFrame, latest: DataFrame, days: int = EARLY_DA
         F.max_by(F.struct("views", "likes", "comments", "scrape_date"), F.struct("scrape_date", "row_key")).alias("e")
     )
     age = F.greatest(F.datediff("e.scrape_date", "_pub"), F.lit(0)).cast("double")
-    log1p = lambda c: F.log1p(F.greatest(F.coalesce(c, F.lit(0.0)), F.lit(0.0)))
     return newest.select(
         "post_id",
         F.col("_pub").alias("post_timestamp"),
         (F.col("_final") >= F.lit(WINNER_VIEWS)).cast("double").alias("label"),
-        log1p(F.col("e.views")).alias("log_views"),
-        log1p(F.col("e.likes")).alias("log_likes"),
-        log1p(F.col("e.comments")).alias("log_comments"),
+        _log1p(F.col("e.views")).alias("log_views"),
+        _log1p(F.col("e.likes")).alias("log_likes"),
+        _log1p(F.col("e.comments")).alias("log_comments"),
         age.alias("age_days"),
-        log1p(F.col("e.views") / (age + 1)).alias("log_views_per_day"),
+        _log1p(F.col("e.views") / (age + 1)).alias("log_views_per_day"),
     )
 
 
