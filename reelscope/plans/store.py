@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Upper bound on the files one write produces per date (see write_by_date).
+FILES_PER_DATE = 4
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """Open the store at ``root``; ``fresh`` declares a new, empty folder
@@ -132,15 +136,29 @@ class TableStore:
         return {r.part: r.path for r in rows}
 
     def write_by_date(
-        self, name: str, df: DataFrame, date_col: str, keep: dict[str | None, str] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        date_col: str,
+        keep: dict[str | None, str] | None = None,
+        sort_by: str | None = "post_id",
+        files_per_date: int = FILES_PER_DATE,
     ) -> str:
         """Write ``df`` as one directory per date and return a manifest path
-        (not yet committed) listing those directories plus ``keep``."""
+        (not yet committed) listing those directories plus ``keep``.
+
+        Rows are shuffled by (date, hash bucket of ``sort_by``), so a date is
+        written by at most ``files_per_date`` tasks: a big day is spread out
+        and a small one is not cut into a file per task.  Files are sorted by
+        ``sort_by`` so their statistics prune lookups by that key.
+        """
         token = uuid.uuid4().hex
         version = f"{self.root}/{name}/v-{token}"
-        df.withColumn("_part", F.col(date_col).cast("string")).write.mode("errorifexists").partitionBy(
-            "_part"
-        ).parquet(version)
+        parted = df.withColumn("_part", F.col(date_col).cast("string"))
+        if sort_by:
+            bucket = F.pmod(F.xxhash64(F.col(sort_by)), F.lit(files_per_date))
+            parted = parted.repartition(F.col("_part"), bucket).sortWithinPartitions("_part", sort_by)
+        parted.write.mode("errorifexists").partitionBy("_part").parquet(version)
         entries: dict[str | None, str] = dict(keep or {})
         try:
             files = self.spark.read.parquet(version).inputFiles()

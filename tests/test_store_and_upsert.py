@@ -39,8 +39,11 @@ def test_merge_overwrites_payload_with_nulls_and_keeps_protected(spark):
 
 
 def test_daily_import_twice_equals_once(spark, sf_small, scratch_dir):
+    from reelscope.plans.merge import organize_by_date
+
     store = TableStore(spark, f"{scratch_dir}/store")
     store.attach("snapshots", table_path(sf_small, "snapshots"))
+    store.commit(snapshots=organize_by_date(store))
     prepared = imports.prepare_sheet_rows(read_table(spark, sf_small, "sheet_rows"))
     first = rows_of(imports.run_import(store, prepared, T0).snapshots.collect())
     second = rows_of(imports.run_import(store, prepared, T0 + dt.timedelta(days=1)).snapshots.collect())

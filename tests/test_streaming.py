@@ -49,7 +49,10 @@ def _store(spark, sf_small, path):
 
 def test_ingest_stream_restart_and_replay(spark, sf_small, scratch_dir):
     sheet, files = _deliveries(spark, sf_small, scratch_dir)
+    from reelscope.plans.merge import organize_by_date
+
     store = _store(spark, sf_small, os.path.join(scratch_dir, "stream"))
+    store.commit(snapshots=organize_by_date(store))
     refresh_derived(store)
     landing, ckpt = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ckpt")
     _land(files[:1], landing, 0)
