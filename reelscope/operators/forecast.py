@@ -87,38 +87,43 @@ HOLDOUT_DAYS = 7
 
 def next_snapshot_forecast(snapshots: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Predicted views for each post snapshot on the last ``holdout_days`` scrape
-    dates that has an earlier snapshot, using only earlier-dated snapshots.
+    dates that has an earlier-dated snapshot, using only earlier-dated snapshots.
 
-    prediction = last views + damping * recent daily gain * days since then.
-    The damping factor is the median ratio of realised to extrapolated gain
-    over snapshots dated before the hold-out window.
+    Each post is reduced to a daily series (last snapshot of each date), so
+    two snapshots of one date never count as earlier than each other.
+    prediction = last views + damping * recent daily gain * days since then;
+    the damping factor is the median ratio of realised to extrapolated gain
+    over series points dated before the hold-out window.
     """
     rows = snapshots.where(F.col("post_id").isNotNull() & F.col("scrape_date").isNotNull()).select(
         "row_key", "post_id", "scrape_date", "views"
     )
-    days = [r[0] for r in rows.select("scrape_date").distinct().orderBy(F.col("scrape_date").desc()).limit(holdout_days).collect()]
+    dated = snapshots.where(F.col("scrape_date").isNotNull()).select("scrape_date").distinct()
+    days = [r[0] for r in dated.orderBy(F.col("scrape_date").desc()).limit(holdout_days).collect()]
     if not days:
         return rows.limit(0).select("row_key", F.lit(0.0).alias("predicted_views"))
     first_holdout = min(days)
-    w = Window.partitionBy("post_id").orderBy("scrape_date", "row_key")
-    hist = (
-        rows.withColumn("_v1", F.lag("views", 1).over(w))
+    daily = rows.groupBy("post_id", "scrape_date").agg(F.max_by("views", "row_key").alias("_dv"))
+    w = Window.partitionBy("post_id").orderBy("scrape_date")
+    series = (
+        daily.withColumn("_v1", F.lag("_dv", 1).over(w))
         .withColumn("_d1", F.lag("scrape_date", 1).over(w))
-        .withColumn("_v2", F.lag("views", 2).over(w))
+        .withColumn("_v2", F.lag("_dv", 2).over(w))
         .withColumn("_d2", F.lag("scrape_date", 2).over(w))
-        .where(F.col("_d1").isNotNull() & (F.col("_d1") < F.col("scrape_date")))
+        .where(F.col("_d1").isNotNull())
     )
     gap_prev = F.datediff("_d1", "_d2")
     rate = F.when(
-        F.col("_v2").isNotNull() & (gap_prev > 0), F.greatest(F.col("_v1") - F.col("_v2"), F.lit(0.0)) / gap_prev
+        F.col("_v2").isNotNull() & F.col("_v1").isNotNull(), F.greatest(F.col("_v1") - F.col("_v2"), F.lit(0.0)) / gap_prev
     ).otherwise(F.lit(0.0))
-    step = F.coalesce(rate, F.lit(0.0)) * F.datediff("scrape_date", "_d1")
-    hist = hist.withColumn("_step", step)
-    fit = hist.where((F.col("scrape_date") < F.lit(first_holdout)) & (F.col("_step") > 0)).agg(
-        F.percentile_approx((F.col("views") - F.col("_v1")) / F.col("_step"), 0.5, 10_000).alias("damping")
+    series = series.withColumn("_step", rate * F.datediff("scrape_date", "_d1"))
+    fit = series.where((F.col("scrape_date") < F.lit(first_holdout)) & (F.col("_step") > 0)).agg(
+        F.percentile_approx((F.col("_dv") - F.col("_v1")) / F.col("_step"), 0.5, 10_000).alias("damping")
     )
     damping = fit.first().damping
     damping = 0.0 if damping is None else min(max(float(damping), 0.0), 1.0)
-    holdout = hist.where(F.col("scrape_date").isin(days))
     pred = F.coalesce(F.col("_v1"), F.lit(0.0)) + F.lit(damping) * F.col("_step")
-    return holdout.select("row_key", F.greatest(pred, F.lit(0.0)).alias("predicted_views"))
+    holdout = rows.where(F.col("scrape_date").isin(days)).join(
+        series.select("post_id", "scrape_date", pred.alias("_pred")), ["post_id", "scrape_date"]
+    )
+    return holdout.select("row_key", F.greatest(F.col("_pred"), F.lit(0.0)).alias("predicted_views"))
