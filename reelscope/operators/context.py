@@ -80,6 +80,23 @@ class Derived:
             raise ValueError("this query needs the creator configuration")
         return self.model_config.where(F.col("is_active"))
 
+    @classmethod
+    def from_store(cls, store, owner_qm: DataFrame | None = None, model_config: DataFrame | None = None) -> Derived:
+        """Derived frames read from a table store's last refresh, for dashboards.
+
+        The four derived tables are committed together, so the frames always
+        belong to one refresh.
+        """
+        return cls.stored(
+            store.read("post_latest"),
+            store.read("account_median"),
+            store.read("account_current"),
+            store.read("vertical_current"),
+            store.read("snapshots"),
+            owner_qm,
+            model_config,
+        )
+
     @classmethod
     def stored(cls, latest: DataFrame, medians: DataFrame, current: DataFrame, tags: DataFrame,
                snapshots: DataFrame, owner_qm: DataFrame | None = None,

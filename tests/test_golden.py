@@ -70,3 +70,19 @@ def test_model_filter_fallback(spark):
     assert dashboard.top_reels(d, Filters(), Active(names=[])).count() == 6
     assert dashboard.winner_count(d, Filters.of(verticals="TRAVEL"), active).first().winner_count == 0
     assert dashboard.winner_count(d, Filters(), active).first().winner_count == 2
+
+
+def test_dashboard_from_stored_tables_equals_recomputed(spark, scratch_dir):
+    from reelscope.plans.refresh import refresh_derived
+    from reelscope.plans.store import TableStore
+    from tests.compare import rows_of
+
+    d = _derived(spark)
+    store = TableStore(spark, f"{scratch_dir}/store", fresh=True)
+    store.commit(snapshots=store.write("snapshots", d.snapshots))
+    refresh_derived(store)
+    stored = Derived.from_store(store, d.owner_qm, d.model_config)
+    assert rows_of(stored.scored.collect()) == rows_of(d.scored.collect())
+    assert rows_of(dashboard.top_reels(stored, Filters(), Active(d.model_config)).collect()) == rows_of(
+        dashboard.top_reels(d, Filters(), Active(d.model_config)).collect()
+    )
