@@ -197,3 +197,67 @@ CONTENT_TYPE_WINNER_STATS_SQL = _with(
     "  SELECT *, CASE WHEN lower(trim(content_type)) LIKE '%reel%' THEN 'reel' ELSE lower(trim(content_type)) END"
     "  AS content_format FROM scored_posts) GROUP BY content_format"
 )
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT scrape_date, count(*) AS rows,
+    count(*) FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) - scrape_date > 1) AS late_rows,
+    CAST(max(CAST(timezone('UTC', created_at) AS DATE) - scrape_date) AS INTEGER) AS max_delay_days
+FROM snapshots GROUP BY scrape_date
+"""
+ACCOUNT_RENAME_HISTORY_SQL = """
+WITH pairs AS (
+    SELECT user_id, username, min(scrape_date) AS first_seen, max(scrape_date) AS last_seen, count(*) AS rows
+    FROM snapshots WHERE user_id IS NOT NULL AND username IS NOT NULL GROUP BY user_id, username)
+SELECT * FROM pairs WHERE user_id IN (SELECT user_id FROM pairs GROUP BY user_id HAVING count(*) > 1)
+"""
+MODEL_REASSIGNMENTS_SQL = """
+WITH ordered AS (
+    SELECT user_id, scrape_date, row_key, model_stage_name,
+        lag(model_stage_name) OVER w AS prev_model, row_number() OVER w AS rn
+    FROM snapshots WHERE user_id IS NOT NULL
+    WINDOW w AS (PARTITION BY user_id ORDER BY scrape_date ASC NULLS LAST, row_key))
+SELECT user_id, scrape_date AS change_date, row_key AS change_key, prev_model AS from_model,
+    model_stage_name AS to_model
+FROM ordered WHERE rn > 1 AND prev_model IS DISTINCT FROM model_stage_name
+"""
+DAILY_GAIN_BY_MODEL_SQL = _with(
+    "SELECT scrape_date, model, count(DISTINCT post_id) AS posts, sum(views_gained) AS views_gained_sum, "
+    "sum(views) AS views_sum FROM timeline GROUP BY scrape_date, model"
+)
+POST_GROWTH_CURVE_SQL = _with(
+    "SELECT CAST(scrape_date - post_date AS INTEGER) AS age_days, count(*) AS snapshots, "
+    "count(DISTINCT post_id) AS posts, quantile_cont(views, 0.5) AS median_views FROM timeline GROUP BY 1"
+)
+KPI_PERIOD_CHANGE_SQL = f"""WITH {_DERIVED},
+bounds AS (
+    SELECT max(scrape_date) AS hi, max(scrape_date) - 14 AS lo, max(scrape_date) - 15 AS p_hi,
+           max(scrape_date) - 29 AS p_lo FROM snapshots),
+agg AS (
+    SELECT
+        count_if(post_timestamp BETWEEN lo AND hi) AS cp,
+        count_if(post_timestamp BETWEEN lo AND hi AND is_winner) AS cw,
+        coalesce(sum(views) FILTER (WHERE post_timestamp BETWEEN lo AND hi), 0) AS cv,
+        count_if(post_timestamp BETWEEN p_lo AND p_hi) AS pp,
+        count_if(post_timestamp BETWEEN p_lo AND p_hi AND is_winner) AS pw,
+        coalesce(sum(views) FILTER (WHERE post_timestamp BETWEEN p_lo AND p_hi), 0) AS pv
+    FROM scored_posts, bounds),
+k AS (
+    SELECT 1 AS o, 'posts' AS kpi, CAST(cp AS DOUBLE) AS c, CAST(pp AS DOUBLE) AS p FROM agg
+    UNION ALL SELECT 2, 'winners', CAST(cw AS DOUBLE), CAST(pw AS DOUBLE) FROM agg
+    UNION ALL SELECT 3, 'winner_rate_pct', CASE WHEN cp > 0 THEN cw * 100.0 / cp END,
+                     CASE WHEN pp > 0 THEN pw * 100.0 / pp END FROM agg
+    UNION ALL SELECT 4, 'total_views', cv, pv FROM agg)
+SELECT kpi, c AS current_value, p AS prior_value, CASE WHEN p <> 0 THEN (c - p) * 100 / p END AS change_pct
+FROM k ORDER BY o
+"""
+EXPLODE_POST_VERTICALS_SQL = _with(
+    "SELECT post_id, CAST(row_number() OVER (PARTITION BY post_id ORDER BY i) - 1 AS INTEGER) AS pos, v AS vertical "
+    "FROM (SELECT post_id, trim(unnest(string_split(verticals, ','))) AS v, "
+    "unnest(generate_series(1, len(string_split(verticals, ',')))) AS i FROM post_latest "
+    "WHERE verticals IS NOT NULL) WHERE v <> ''"
+)
+_PENDING = "(SELECT * FROM scored_posts WHERE met_multiplier AND NOT transferred)"
+LINK_MODELS_SQL = _with(
+    "SELECT p.post_id, p.model, m.model_id IS NOT NULL AS model_found, m.model_id "
+    f"FROM {_PENDING} p LEFT JOIN (SELECT alias, min(id) AS model_id FROM model_lookup GROUP BY alias) m "
+    "ON p.model = m.alias"
+)
