@@ -39,16 +39,14 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     ignored and a group of only NULLs gives NULL.
     """
     keys = list(keys)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    groups = base.groupBy(*keys).agg(F.count("_v").alias("_n"))
-
     freq = (
-        base.where(F.col("_v").isNotNull())
+        df.select(*keys, F.col(value).cast("double").alias("_v"))
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", value_bucket(F.col("_v")))
     )
-    hist = freq.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    valued = freq.where(F.col("_v").isNotNull())
+    hist = valued.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*keys)
     hist = (
         hist.withColumn("_hi", F.sum("_bc").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
@@ -60,25 +58,24 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
             ((F.col("_lo") < F.col("_k1")) & (F.col("_k1") <= F.col("_hi")))
             | ((F.col("_lo") < F.col("_k2")) & (F.col("_k2") <= F.col("_hi")))
         )
-        .select(*keys, "_b", "_lo", "_k1", "_k2", "_n")
+        .select(*keys, "_b", "_lo", "_k1", "_k2")
     )
 
-    cand = join_null_safe(freq, hist, [*keys, "_b"])
+    cand = join_null_safe(valued, hist, [*keys, "_b"])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_hi", F.col("_lo") + F.sum("_c").over(in_bucket)).withColumn(
         "_lo", F.col("_hi") - F.col("_c")
     )
     hit1 = (F.col("_lo") < F.col("_k1")) & (F.col("_k1") <= F.col("_hi"))
     hit2 = (F.col("_lo") < F.col("_k2")) & (F.col("_k2") <= F.col("_hi"))
-    picked = cand.groupBy(*keys).agg(
-        F.max(F.when(hit1, F.col("_v"))).alias("_v1"),
-        F.max(F.when(hit2, F.col("_v"))).alias("_v2"),
-    )
+    picks = cand.select(*keys, F.when(hit1, F.col("_v")).alias("_v1"), F.when(hit2, F.col("_v")).alias("_v2"))
+    # Every group, including those with only NULL values, from the frequency table.
+    every_group = freq.select(*keys, F.lit(None).cast("double").alias("_v1"), F.lit(None).cast("double").alias("_v2"))
+    picked = picks.unionByName(every_group).groupBy(*keys).agg(F.max("_v1").alias("_v1"), F.max("_v2").alias("_v2"))
     med = F.when(F.col("_v1") == F.col("_v2"), F.col("_v1")).otherwise(
         F.lit(0.5) * F.col("_v1") + F.lit(0.5) * F.col("_v2")
     )
-    picked = picked.select(*keys, med.alias(out))
-    return join_null_safe(groups.select(*keys), picked, keys, "left")
+    return picked.select(*keys, med.alias(out))
 
 
 def approx_quantiles(
