@@ -10,10 +10,11 @@ from reelscope.plans.store import TableStore
 DERIVED_TABLES = ("post_latest", "account_median", "account_current", "vertical_current")
 
 
-def refresh_derived(store: TableStore, snapshots: DataFrame | None = None) -> DataFrame:
+def refresh_derived(store: TableStore, snapshots: DataFrame | None = None, **also_commit: str) -> DataFrame:
     """Write post_latest, then the medians from the *written* post_latest, then
     the current attributes and tags, and commit all four in one log entry.
 
+    ``also_commit`` names further entries to commit with the four tables.
     Returns the stored post_latest.
     """
     snaps = snapshots if snapshots is not None else store.read("snapshots")
@@ -25,5 +26,5 @@ def refresh_derived(store: TableStore, snapshots: DataFrame | None = None) -> Da
         "account_current": store.write("account_current", derived.account_current(snaps)),
         "vertical_current": store.write("vertical_current", derived.vertical_current(snaps)),
     }
-    store.commit(**paths)
+    store.commit(**paths, **also_commit)
     return store.read("post_latest")
