@@ -85,7 +85,7 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir, False, False)
-    return scoring.outlier_flags(d.shared_latest, d.medians)
+    return scoring.outlier_flags(d.latest, d.medians)
 
 
 def notable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +366,7 @@ def export_once_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir, False, False)
-    return export.pending_from_latest(d.shared_latest, d.medians)
+    return export.pending_from_latest(d.latest, d.medians)
 
 
 def link_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def account_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame
 def stitched_account_median(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     d = _derived(spark, data_dir, False, False)
-    return identity.stitched_account_median(d.shared_latest, identity.account_clusters(d.snapshots))
+    return identity.stitched_account_median(d.latest, identity.account_clusters(d.snapshots))
 
 
 def approx_account_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,33 +21,21 @@ class Derived:
     snapshots: DataFrame
     owner_qm: DataFrame | None = None
     model_config: DataFrame | None = None
-    materialize: bool = True
 
     @cached_property
     def latest(self) -> DataFrame:
-        """Latest row per post, as a plan (for consumers that read it once)."""
-        return derived.post_latest(self.snapshots)
+        """Latest row per post.
 
-    @cached_property
-    def shared_latest(self) -> DataFrame:
-        """Latest row per post for consumers that read it several ways.
-
-        Scored posts read it three ways (the row itself, the medians, the
-        median's group list) and each consumer prunes it differently, so the
-        planner cannot share one shuffle among them.  It is checkpointed once
-        to the shared checkpoint folder instead: one row per post, far smaller
-        than the snapshots it would otherwise re-sort.
+        Consumers prune it to the columns they need.  The medians read a narrow
+        copy (post, handle, views); within it AQE reuses one shuffle for the
+        several branches of the median, so the snapshot window runs once for
+        the medians and once for the consumer's own columns.
         """
-        if not self.materialize:
-            return self.latest
-        from reelscope.session import checkpoint_root
-
-        checkpoint_root(self.snapshots.sparkSession)
-        return self.latest.checkpoint(eager=True)
+        return derived.post_latest(self.snapshots)
 
     @cached_property
     def medians(self) -> DataFrame:
-        return derived.account_median(self.shared_latest)
+        return derived.account_median(self.latest)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -68,7 +56,7 @@ class Derived:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return scoring.scored_posts(self.shared_latest, self.medians, self.current, self.tags, self._owner_qm())
+        return scoring.scored_posts(self.latest, self.medians, self.current, self.tags, self._owner_qm())
 
     @cached_property
     def context(self) -> DataFrame:
@@ -102,6 +90,6 @@ class Derived:
                snapshots: DataFrame, owner_qm: DataFrame | None = None,
                model_config: DataFrame | None = None) -> Derived:
         """Use derived tables read from storage instead of recomputing them."""
-        d = cls(snapshots, owner_qm, model_config, materialize=False)
-        d.__dict__.update(latest=latest, shared_latest=latest, medians=medians, current=current, tags=tags)
+        d = cls(snapshots, owner_qm, model_config)
+        d.__dict__.update(latest=latest, medians=medians, current=current, tags=tags)
         return d
