@@ -83,13 +83,15 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _derived(spark, data_dir, True, False).scored
 
 
-def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_flags(
+    spark: SparkSession, data_dir: str, winner_views: float = 100_000.0, factor: float = 2.5
+) -> DataFrame:
     d = _derived(spark, data_dir, False, False)
-    return scoring.outlier_flags(d.latest, d.medians)
+    return scoring.outlier_flags(d.latest, d.medians, winner_views, factor)
 
 
-def notable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.notable_posts(_derived(spark, data_dir, False, False).latest)
+def notable_posts(spark: SparkSession, data_dir: str, threshold: float = 50_000.0) -> DataFrame:
+    return scoring.notable_posts(_derived(spark, data_dir, False, False).latest, threshold)
 
 
 def map_owner_to_qm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,26 +120,32 @@ def pending_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- filters
 
 
-def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_date_range(
+    spark: SparkSession, data_dir: str, date_from: dt.date | None = dt.date(2026, 2, 1),
+    date_to: dt.date | None = dt.date(2026, 2, 28),
+) -> DataFrame:
     scored = _derived(spark, data_dir, True, False).scored
-    pred = date_range(F.col("post_timestamp"), dt.date(2026, 2, 1), dt.date(2026, 2, 28))
+    pred = date_range(F.col("post_timestamp"), date_from, date_to)
     return scored.where(pred).select("post_id", "post_timestamp")
 
 
-def filter_multi_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_multi_select(
+    spark: SparkSession, data_dir: str, usernames="", teams="Team North, Team East,", qms="", tms=""
+) -> DataFrame:
     scored = _derived(spark, data_dir, True, False).scored
-    f = Filters.of(teams="Team North, Team East,", usernames="")
+    f = Filters.of(usernames=usernames, teams=teams, qms=qms, tms=tms)
     return Active(names=[]).filter(scored, f).select("post_id", "username", "team", "qm", "tm")
 
 
-def filter_active_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_active_fallback(spark: SparkSession, data_dir: str, models="", active=None) -> DataFrame:
     d = _derived(spark, data_dir, True, True)
-    return Active(d.model_config).filter(d.scored, Filters()).select("post_id", "model")
+    chosen = Active(d.model_config) if active is None else Active(names=list(active))
+    return chosen.filter(d.scored, Filters.of(models=models)).select("post_id", "model")
 
 
-def filter_verticals(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_verticals(spark: SparkSession, data_dir: str, verticals="art, Food") -> DataFrame:
     scored = _derived(spark, data_dir, True, False).scored
-    f = Filters.of(verticals="art, Food")
+    f = Filters.of(verticals=verticals)
     return Active(names=[]).filter(scored, f).select("post_id", "curr_vert")
 
 
@@ -146,16 +154,21 @@ def filter_reels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.where(F.col("content_type").ilike("%reel%")).select("post_id", "content_type")
 
 
-def filter_scalar_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_scalar_params(
+    spark: SparkSession, data_dir: str, args: ScalarArgs = ScalarArgs(team="Team South", vertical="fit")
+) -> DataFrame:
     d = _derived(spark, data_dir, True, False)
-    pred = scalar_predicate(ScalarArgs(team="Team South", vertical="fit"))
+    pred = scalar_predicate(args)
     rows = d.context.withColumnRenamed("curr_tm", "tm")
     return rows.where(pred).select("post_id", F.col("model_stage_name").alias("model"), "username", "team")
 
 
-def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_lookback(
+    spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None,
+    today: dt.date = dt.date(2026, 3, 31),
+) -> DataFrame:
     tl = derived.views_timeline(read_table(spark, data_dir, "snapshots"))
-    return dashboard.filter_lookback(tl, None, None, dt.date(2026, 3, 31)).select(
+    return dashboard.filter_lookback(tl, date_from, date_to, today).select(
         "post_id", "scrape_date", "views_gained"
     )
 
@@ -163,24 +176,29 @@ def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 
-def dashboard_top_reels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_top_reels(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(), limit: int | None = None
+) -> DataFrame:
     d = _derived(spark, data_dir)
-    return dashboard.top_reels(d, Filters(), Active(d.model_config), 50)
+    return dashboard.top_reels(d, filters, Active(d.model_config), limit)
 
 
-def dashboard_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_timeline(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(), today: dt.date | None = None
+) -> DataFrame:
+    """``today`` defaults to the newest scrape date in the table."""
     d = _derived(spark, data_dir)
-    return dashboard.timeline(d, Filters(), Active(d.model_config), _latest_scrape_date(d.snapshots))
+    return dashboard.timeline(d, filters, Active(d.model_config), today or _latest_scrape_date(d.snapshots))
 
 
-def dashboard_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_winner_stats(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     d = _derived(spark, data_dir)
-    return dashboard.winner_stats(d, Filters(), Active(d.model_config))
+    return dashboard.winner_stats(d, filters, Active(d.model_config))
 
 
-def dashboard_winner_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_winner_count(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     d = _derived(spark, data_dir)
-    return dashboard.winner_count(d, Filters(), Active(d.model_config))
+    return dashboard.winner_count(d, filters, Active(d.model_config))
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +209,10 @@ def filter_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.filter_combinations(_derived(spark, data_dir))
 
 
-def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.kpi_period_change(_derived(spark, data_dir, True, False))
+def kpi_period_change(
+    spark: SparkSession, data_dir: str, date_from: dt.date | None = None, date_to: dt.date | None = None
+) -> DataFrame:
+    return dashboard.kpi_period_change(_derived(spark, data_dir, True, False), date_from, date_to)
 
 
 # ---------------------------------------------------------------- statistics
@@ -453,9 +473,12 @@ TRAIN_BEFORE = dt.date(2026, 2, 15)
 SCORE_TO = dt.date(2026, 3, 10)
 
 
-def winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def winner_forecast(
+    spark: SparkSession, data_dir: str, train_before: dt.date = TRAIN_BEFORE, score_to: dt.date = SCORE_TO
+) -> DataFrame:
+    """Trained on posts published before ``train_before``; scores posts published from then to ``score_to``."""
     d = _derived(spark, data_dir, False, False)
-    return forecast.winner_forecast(d.snapshots, d.latest, TRAIN_BEFORE, TRAIN_BEFORE, SCORE_TO)
+    return forecast.winner_forecast(d.snapshots, d.latest, train_before, train_before, score_to)
 
 
 def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
