@@ -492,5 +492,9 @@ def owner_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.owner_winner_stats(_derived(spark, data_dir, True, False).scored)
 
 
+def model_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.model_weekly_trend(_derived(spark, data_dir, False, False).latest)
+
+
 def content_type_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.content_type_winner_stats(_derived(spark, data_dir, True, False).scored)

@@ -261,3 +261,8 @@ LINK_MODELS_SQL = _with(
     f"FROM {_PENDING} p LEFT JOIN (SELECT alias, min(id) AS model_id FROM model_lookup GROUP BY alias) m "
     "ON p.model = m.alias"
 )
+MODEL_WEEKLY_TREND_SQL = _with(
+    "SELECT model_stage_name AS model, CAST(date_trunc('week', post_timestamp) AS DATE) AS week_start, "
+    "count(*) AS total_posts, count(*) FILTER (WHERE views >= 100000) AS winner_count, "
+    "quantile_cont(views, 0.5) AS median_views FROM post_latest WHERE post_timestamp IS NOT NULL GROUP BY 1, 2"
+)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.scoring import rate_pct
 from reelscope.functions.text import tag_items
+from reelscope.operators.joins import join_null_safe
+from reelscope.operators.quantiles import exact_median
 from reelscope.operators.scoring import map_owner_to_qm
 from reelscope.schemas import WINNER_VIEWS
 
@@ -100,3 +102,20 @@ def content_type_winner_stats(scored: DataFrame) -> DataFrame:
     return _with_rate(out).withColumn(
         "outlier_rate_pct", rate_pct(F.col("outlier_count"), F.col("total_posts"))
     ).select("content_format", "total_posts", "winner_count", "outlier_count", "winner_rate_pct", "outlier_rate_pct")
+
+
+def model_weekly_trend(latest: DataFrame, threshold: float = WINNER_VIEWS) -> DataFrame:
+    """Per creator and ISO publish week: posts published, winners and exact median latest views.
+
+    Posts without a publish date are left out; a NULL creator is its own group.
+    """
+    dated = latest.where(F.col("post_timestamp").isNotNull()).select(
+        F.col("model_stage_name").alias("model"),
+        F.date_trunc("week", F.col("post_timestamp")).cast("date").alias("week_start"),
+        "views",
+    )
+    counts = dated.groupBy("model", "week_start").agg(*_counts(threshold=threshold))
+    medians = exact_median(dated, ["model", "week_start"], "views", "median_views")
+    return join_null_safe(counts, medians, ["model", "week_start"], "left").select(
+        "model", "week_start", "total_posts", "winner_count", "median_views"
+    )
