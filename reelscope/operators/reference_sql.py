@@ -133,32 +133,32 @@ FILTER_LOOKBACK_SQL = _with(
 )
 WINNER_STATS_MODEL_SQL = _with(
     "SELECT model_stage_name AS model, team, count(*) AS total_posts, "
-    "CAST(count_if(views >= 100000) AS BIGINT) AS winner_count, "
-    f"{_rate('count_if(views >= 100000)', 'count(*)')} AS winner_rate_pct "
+    "count(*) FILTER (WHERE views >= 100000) AS winner_count, "
+    f"{_rate('count(*) FILTER (WHERE views >= 100000)', 'count(*)')} AS winner_rate_pct "
     "FROM post_latest GROUP BY 1, 2 ORDER BY winner_count DESC"
 )
 WINNER_STATS_ACCOUNT_SQL = _with(
     "SELECT username, acc_no, model_stage_name AS model, team, employee AS owner, "
     "(SELECT qm FROM owner_qm o WHERE o.employee = c.employee) AS qm, curr_tm AS tm, count(*) AS total_posts, "
-    "CAST(count_if(views >= 100000) AS BIGINT) AS winner_count, "
-    f"{_rate('count_if(views >= 100000)', 'count(*)')} AS winner_rate_pct "
+    "count(*) FILTER (WHERE views >= 100000) AS winner_count, "
+    f"{_rate('count(*) FILTER (WHERE views >= 100000)', 'count(*)')} AS winner_rate_pct "
     "FROM post_context c GROUP BY username, acc_no, model_stage_name, team, employee, curr_tm"
 )
 WINNER_STATS_BY_QM_SQL = _with(
-    "SELECT qm, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
-    "CAST(count_if(met_multiplier) AS BIGINT) AS outlier_count, "
-    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct FROM scored_posts GROUP BY qm"
+    "SELECT qm, count(*) AS total_posts, count(*) FILTER (WHERE is_winner) AS winner_count, "
+    "count(*) FILTER (WHERE met_multiplier) AS outlier_count, "
+    f"{_rate('count(*) FILTER (WHERE is_winner)', 'count(*)')} AS winner_rate_pct FROM scored_posts GROUP BY qm"
 )
 VERTICAL_WINNER_STATS_SQL = _with(
-    "SELECT vertical, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
-    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct FROM ("
+    "SELECT vertical, count(*) AS total_posts, count(*) FILTER (WHERE is_winner) AS winner_count, "
+    f"{_rate('count(*) FILTER (WHERE is_winner)', 'count(*)')} AS winner_rate_pct FROM ("
     "  SELECT DISTINCT post_id, trim(t.v) AS vertical, is_winner "
     "  FROM scored_posts, unnest(string_split(curr_vert, ',')) AS t(v) WHERE curr_vert IS NOT NULL"
     ") WHERE vertical <> '' GROUP BY vertical"
 )
 _ACTIVE = "(SELECT model_name FROM model_config WHERE is_active)"
 DASHBOARD_WINNER_COUNT_SQL = _with(
-    f"SELECT CAST(count_if(is_winner) AS BIGINT) AS winner_count FROM scored_posts WHERE model IN {_ACTIVE}"
+    f"SELECT count(*) FILTER (WHERE is_winner) AS winner_count FROM scored_posts WHERE model IN {_ACTIVE}"
 )
 DASHBOARD_TOP_REELS_SQL = _with(
     "SELECT post_url, post_timestamp, model, username, acc_no, owner, qm, tm, curr_vert, views, multiplier_score, "
@@ -168,8 +168,8 @@ DASHBOARD_TOP_REELS_SQL = _with(
 _STACKED = (
     "SELECT CASE WHEN grouping(model_stage_name) = 0 THEN 'model' ELSE 'account' END AS entity_type, "
     "CASE WHEN grouping(model_stage_name) = 0 THEN model_stage_name ELSE username END AS entity_name, "
-    "count(*) AS total_posts, CAST(count_if(views >= 100000) AS BIGINT) AS winner_count, "
-    f"{_rate('count_if(views >= 100000)', 'count(*)')} AS winner_rate_pct "
+    "count(*) AS total_posts, count(*) FILTER (WHERE views >= 100000) AS winner_count, "
+    f"{_rate('count(*) FILTER (WHERE views >= 100000)', 'count(*)')} AS winner_rate_pct "
     "FROM post_context {where} GROUP BY GROUPING SETS ((model_stage_name), (username))"
 )
 DASHBOARD_WINNER_STATS_SQL = _with(_STACKED.format(where=f"WHERE model_stage_name IN {_ACTIVE}"))
@@ -185,15 +185,15 @@ FILTER_COMBINATIONS_SQL = _with(
     f"SELECT DISTINCT qm, curr_tm AS tm, team, curr_vert FROM post_context WHERE model_stage_name IN {_ACTIVE}"
 )
 OWNER_WINNER_STATS_SQL = _with(
-    "SELECT owner, qm, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
-    "CAST(count_if(met_multiplier) AS BIGINT) AS outlier_count, "
-    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct FROM scored_posts GROUP BY owner, qm"
+    "SELECT owner, qm, count(*) AS total_posts, count(*) FILTER (WHERE is_winner) AS winner_count, "
+    "count(*) FILTER (WHERE met_multiplier) AS outlier_count, "
+    f"{_rate('count(*) FILTER (WHERE is_winner)', 'count(*)')} AS winner_rate_pct FROM scored_posts GROUP BY owner, qm"
 )
 CONTENT_TYPE_WINNER_STATS_SQL = _with(
-    "SELECT content_format, count(*) AS total_posts, CAST(count_if(is_winner) AS BIGINT) AS winner_count, "
-    "CAST(count_if(met_multiplier) AS BIGINT) AS outlier_count, "
-    f"{_rate('count_if(is_winner)', 'count(*)')} AS winner_rate_pct, "
-    f"{_rate('count_if(met_multiplier)', 'count(*)')} AS outlier_rate_pct FROM ("
+    "SELECT content_format, count(*) AS total_posts, count(*) FILTER (WHERE is_winner) AS winner_count, "
+    "count(*) FILTER (WHERE met_multiplier) AS outlier_count, "
+    f"{_rate('count(*) FILTER (WHERE is_winner)', 'count(*)')} AS winner_rate_pct, "
+    f"{_rate('count(*) FILTER (WHERE met_multiplier)', 'count(*)')} AS outlier_rate_pct FROM ("
     "  SELECT *, CASE WHEN lower(trim(content_type)) LIKE '%reel%' THEN 'reel' ELSE lower(trim(content_type)) END"
     "  AS content_format FROM scored_posts) GROUP BY content_format"
 )
@@ -233,11 +233,11 @@ bounds AS (
            max(scrape_date) - 29 AS p_lo FROM snapshots),
 agg AS (
     SELECT
-        count_if(post_timestamp BETWEEN lo AND hi) AS cp,
-        count_if(post_timestamp BETWEEN lo AND hi AND is_winner) AS cw,
+        count(*) FILTER (WHERE post_timestamp BETWEEN lo AND hi) AS cp,
+        count(*) FILTER (WHERE post_timestamp BETWEEN lo AND hi AND is_winner) AS cw,
         coalesce(sum(views) FILTER (WHERE post_timestamp BETWEEN lo AND hi), 0) AS cv,
-        count_if(post_timestamp BETWEEN p_lo AND p_hi) AS pp,
-        count_if(post_timestamp BETWEEN p_lo AND p_hi AND is_winner) AS pw,
+        count(*) FILTER (WHERE post_timestamp BETWEEN p_lo AND p_hi) AS pp,
+        count(*) FILTER (WHERE post_timestamp BETWEEN p_lo AND p_hi AND is_winner) AS pw,
         coalesce(sum(views) FILTER (WHERE post_timestamp BETWEEN p_lo AND p_hi), 0) AS pv
     FROM scored_posts, bounds),
 k AS (
