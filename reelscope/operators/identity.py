@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.quantiles import exact_median
+from reelscope.session import checkpoint_root
 
 MAX_ROUNDS = 100
 
 
 def account_clusters(snapshots: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """username, cluster_id (least account id in its component, NULL if none), cluster_size."""
+    checkpoint_root(snapshots.sparkSession)
     edges = (
         snapshots.where(F.col("username").isNotNull() & F.col("user_id").isNotNull())
         .select("username", "user_id")
