@@ -40,6 +40,9 @@ class TableStore:
         self.root = root.rstrip("/")
         self._entries: dict[str, str] | None = {} if fresh else None
         self._seq: int | None = 0 if fresh else None
+        # Versions are immutable, so their manifests and schemas are cached by path.
+        self._manifests: dict[str, dict[str | None, str]] = {}
+        self._schemas: dict[str, object] = {}
 
     # ------------------------------------------------------------------ log
     @property
@@ -116,7 +119,9 @@ class TableStore:
         if not self.is_by_date(name):
             return self.spark.read.parquet(path)
         dirs = sorted(self.manifest(name).values())
-        schema = self.spark.read.parquet(f"{path}/_schema").schema
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(f"{path}/_schema").schema
+        schema = self._schemas[path]
         if not dirs:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*dirs)
@@ -132,8 +137,11 @@ class TableStore:
 
     def manifest(self, name: str) -> dict[str | None, str]:
         """Date (as text, None for NULL dates) -> directory of the current version."""
-        rows = self.spark.read.parquet(self.path(name)).select("part", "path").collect()
-        return {r.part: r.path for r in rows}
+        path = self.path(name)
+        if path not in self._manifests:
+            rows = self.spark.read.parquet(path).select("part", "path").collect()
+            self._manifests[path] = {r.part: r.path for r in rows}
+        return dict(self._manifests[path])
 
     def write_by_date(
         self,
@@ -172,4 +180,6 @@ class TableStore:
         rows = [(k, v) for k, v in sorted(entries.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))]
         self.spark.createDataFrame(rows, "part string, path string").coalesce(1).write.parquet(manifest)
         self.spark.createDataFrame([], df.schema).write.parquet(f"{manifest}/_schema")
+        self._manifests[manifest] = entries
+        self._schemas[manifest] = df.schema
         return manifest
