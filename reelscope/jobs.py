@@ -494,5 +494,9 @@ def model_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.model_weekly_trend(_derived(spark, data_dir, False, False).latest)
 
 
+def account_outlier_streaks(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    return stats.account_outlier_streaks(_derived(spark, data_dir, True, False).scored, min_days)
+
+
 def content_type_winner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.content_type_winner_stats(_derived(spark, data_dir, True, False).scored)

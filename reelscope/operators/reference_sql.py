@@ -266,3 +266,12 @@ MODEL_WEEKLY_TREND_SQL = _with(
     "count(*) AS total_posts, count(*) FILTER (WHERE views >= 100000) AS winner_count, "
     "quantile_cont(views, 0.5) AS median_views FROM post_latest WHERE post_timestamp IS NOT NULL GROUP BY 1, 2"
 )
+ACCOUNT_OUTLIER_STREAKS_SQL = f"""WITH {_DERIVED},
+days AS (
+    SELECT username, post_timestamp AS day, count(*) AS posts FROM scored_posts
+    WHERE met_multiplier AND post_timestamp IS NOT NULL GROUP BY 1, 2),
+islands AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY username ORDER BY day) AS INTEGER) AS island FROM days)
+SELECT username, min(day) AS streak_start, max(day) AS streak_end, count(*) AS days, sum(posts) AS outlier_posts
+FROM islands GROUP BY username, island HAVING count(*) >= 3
+"""

@@ -4,7 +4,7 @@ aggregation, so hot groups are pre-combined before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.scoring import rate_pct
@@ -119,3 +119,25 @@ def model_weekly_trend(latest: DataFrame, threshold: float = WINNER_VIEWS) -> Da
     return join_null_safe(counts, medians, ["model", "week_start"], "left").select(
         "model", "week_start", "total_posts", "winner_count", "median_views"
     )
+
+
+def account_outlier_streaks(scored: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive publish days on which a handle had an outlier post.
+
+    Posts are first reduced to (handle, day) pairs, so the run-finding window
+    holds at most one row per day for any account, however many posts it has.
+    """
+    days = (
+        scored.where(F.col("met_multiplier") & F.col("post_timestamp").isNotNull())
+        .groupBy("username", F.col("post_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    w = Window.partitionBy("username").orderBy("day")
+    island = F.date_sub(F.col("day"), F.row_number().over(w).cast("int"))
+    runs = days.withColumn("_island", island).groupBy("username", "_island").agg(
+        F.min("day").alias("streak_start"),
+        F.max("day").alias("streak_end"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("posts").alias("outlier_posts"),
+    )
+    return runs.where(F.col("days") >= min_days).select("username", "streak_start", "streak_end", "days", "outlier_posts")
