@@ -40,10 +40,6 @@ def _derived(spark: SparkSession, data_dir: str, owner_qm: bool = True, model_co
     )
 
 
-def _latest_scrape_date(snapshots: DataFrame) -> dt.date:
-    return snapshots.agg(F.max("scrape_date")).first()[0]
-
-
 # ---------------------------------------------------------------- derived tables
 
 
@@ -186,9 +182,10 @@ def dashboard_top_reels(
 def dashboard_timeline(
     spark: SparkSession, data_dir: str, filters: Filters = Filters(), today: dt.date | None = None
 ) -> DataFrame:
-    """``today`` defaults to the newest scrape date in the table."""
+    """``today`` defaults to the newest scrape date in the table (a scalar subquery of the same plan)."""
     d = _derived(spark, data_dir)
-    return dashboard.timeline(d, filters, Active(d.model_config), today or _latest_scrape_date(d.snapshots))
+    newest = today or d.snapshots.agg(F.max("scrape_date")).scalar()
+    return dashboard.timeline(d, filters, Active(d.model_config), newest)
 
 
 def dashboard_winner_stats(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
