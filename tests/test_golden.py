@@ -86,3 +86,32 @@ def test_dashboard_from_stored_tables_equals_recomputed(spark, scratch_dir):
     assert rows_of(dashboard.top_reels(stored, Filters(), Active(d.model_config)).collect()) == rows_of(
         dashboard.top_reels(d, Filters(), Active(d.model_config)).collect()
     )
+
+
+def test_gains_sum_to_last_minus_first(spark, sf_medium):
+    from pyspark.sql import functions as F
+
+    from reelscope import jobs
+
+    g = jobs.views_gained(spark, sf_medium)
+    per_post = g.groupBy("post_id").agg(
+        F.sum("views_gained").alias("s"),
+        F.max_by("views", F.struct(F.col("scrape_date").isNull(), "scrape_date", "row_key")).alias("last"),
+        F.min_by("views", F.struct(F.col("scrape_date").isNull(), "scrape_date", "row_key")).alias("first"),
+        F.count_if(F.col("views").isNull()).alias("nulls"),
+    )
+    bad = per_post.where((F.col("nulls") == 0) & (F.abs(F.col("s") - (F.col("last") - F.col("first"))) > 1e-6))
+    assert bad.count() == 0
+
+
+def test_facets_without_active_creators_list_every_handle(spark):
+    from reelscope.operators.context import Derived as D
+
+    d = _derived(spark)
+    inactive = spark.createDataFrame([("m1", False)], "model_name string, is_active boolean")
+    facets = {(r.facet, r.value) for r in dashboard.filter_options(D(d.snapshots, d.owner_qm, inactive)).collect()}
+    assert {v for f, v in facets if f == "username"} == {"a", "b", "c"}
+    assert not [v for f, v in facets if f == "model"]
+    active = {(r.facet, r.value) for r in dashboard.filter_options(d).collect()}
+    assert {v for f, v in active if f == "model"} == {"m1", "m2"}
+    assert {v for f, v in active if f == "vertical"} == {"art", "travel"}
