@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelscope.operators import derived
 from reelscope.plans.store import TableStore
@@ -10,6 +11,18 @@ from reelscope.plans.store import TableStore
 DERIVED_TABLES = ("post_latest", "account_median", "account_current", "vertical_current")
 
 
+def publish_month() -> Column:
+    """The partition of a latest-post row: its publish month (NULL dates form one)."""
+    return F.date_format(F.col("post_timestamp"), "yyyy-MM")
+
+
+def write_latest(store: TableStore, latest: DataFrame, keep: dict | None = None) -> str:
+    """Write latest-post rows by publish month.  Snapshots arriving on a day
+    mostly belong to recently published posts, so an incremental refresh
+    rewrites a few months instead of the whole table."""
+    return store.write_by_date("post_latest", latest, publish_month(), keep=keep)
+
+
 def refresh_derived(store: TableStore, snapshots: DataFrame | None = None, **also_commit: str) -> DataFrame:
     """Write post_latest, then the medians from the *written* post_latest, then
     the current attributes and tags, and commit all four in one log entry.
@@ -18,8 +31,8 @@ def refresh_derived(store: TableStore, snapshots: DataFrame | None = None, **als
     Returns the stored post_latest.
     """
     snaps = snapshots if snapshots is not None else store.read("snapshots")
-    latest_path = store.write("post_latest", derived.post_latest(snaps))
-    latest = store.spark.read.parquet(latest_path)
+    latest_path = write_latest(store, derived.post_latest(snaps))
+    latest = store.read_path(latest_path)
     paths = {
         "post_latest": latest_path,
         "account_median": store.write("account_median", derived.account_median(latest)),

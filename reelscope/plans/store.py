@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -115,10 +115,13 @@ class TableStore:
         return path
 
     def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if not self.is_by_date(name):
+        return self.read_path(self.path(name))
+
+    def read_path(self, path: str) -> DataFrame:
+        """Read one table version, committed or not, in either layout."""
+        if "/_manifests/" not in path:
             return self.spark.read.parquet(path)
-        dirs = sorted(self.manifest(name).values())
+        dirs = sorted(self._manifest_at(path).values())
         if path not in self._schemas:
             self._schemas[path] = self.spark.read.parquet(f"{path}/_schema").schema
         schema = self._schemas[path]
@@ -137,7 +140,9 @@ class TableStore:
 
     def manifest(self, name: str) -> dict[str | None, str]:
         """Date (as text, None for NULL dates) -> directory of the current version."""
-        path = self.path(name)
+        return self._manifest_at(self.path(name))
+
+    def _manifest_at(self, path: str) -> dict[str | None, str]:
         if path not in self._manifests:
             rows = self.spark.read.parquet(path).select("part", "path").collect()
             self._manifests[path] = {r.part: r.path for r in rows}
@@ -147,13 +152,14 @@ class TableStore:
         self,
         name: str,
         df: DataFrame,
-        date_col: str,
+        date_col: str | Column,
         keep: dict[str | None, str] | None = None,
         sort_by: str | None = "post_id",
         files_per_date: int = FILES_PER_DATE,
     ) -> str:
         """Write ``df`` as one directory per date and return a manifest path
         (not yet committed) listing those directories plus ``keep``.
+        ``date_col`` is a column name or an expression over ``df`` (a month, say).
 
         Rows are shuffled by (date, hash bucket of ``sort_by``), so a date is
         written by at most ``files_per_date`` tasks: a big day is spread out
@@ -162,7 +168,8 @@ class TableStore:
         """
         token = uuid.uuid4().hex
         version = f"{self.root}/{name}/v-{token}"
-        parted = df.withColumn("_part", F.col(date_col).cast("string"))
+        part = F.col(date_col) if isinstance(date_col, str) else date_col
+        parted = df.withColumn("_part", part.cast("string"))
         if sort_by:
             bucket = F.pmod(F.xxhash64(F.col(sort_by)), F.lit(files_per_date))
             parted = parted.repartition(F.col("_part"), bucket).sortWithinPartitions("_part", sort_by)

@@ -95,3 +95,28 @@ def test_alerts_take_earliest_qualifying_day(spark, scratch_dir):
     assert str(alerts["p4"].first_winner_date) == "2026-03-01" and alerts["p4"].alert_key == "p4__2026-03-01"
     events = [n for n in store.entries() if n.startswith("alert_events/")]
     assert len(events) == 2
+
+
+def test_incremental_refresh_rewrites_only_touched_months(spark, scratch_dir):
+    from reelscope.streaming.incremental import refresh_changed
+    from tests.fixtures import golden_snapshots
+
+    base = golden_snapshots(spark).withColumn(
+        "post_timestamp",
+        F.when(F.col("post_id") == "p5", F.lit("2026-01-15").cast("date")).otherwise(F.col("post_timestamp")),
+    )
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    store.commit(snapshots=store.write("snapshots", base))
+    refresh_derived(store)
+    months_before = store.manifest("post_latest")
+    assert {"2026-01", "2026-02"} <= set(months_before)
+    before = store.read("snapshots")
+    changed = before.where(F.col("row_key") == "p5__2026-03-03").withColumn("views", F.lit(1.0))
+    after = before.where(F.col("row_key") != "p5__2026-03-03").unionByName(changed)
+    store.commit(snapshots=store.write("snapshots", after))
+    refresh_changed(store, before, store.read("snapshots"), changed.select("row_key"))
+    months_after = store.manifest("post_latest")
+    assert months_after["2026-02"] == months_before["2026-02"]
+    assert months_after["2026-01"] != months_before["2026-01"]
+    full = derived.post_latest(store.read("snapshots"))
+    assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
