@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.functions.text import split_current_tags
 from reelscope.operators.quantiles import exact_median
 from reelscope.schemas import POST_LATEST_COLUMNS, SNAPSHOT_COLUMNS
 
@@ -122,6 +123,5 @@ def timeline_order(df: DataFrame) -> DataFrame:
 
 
 def verticals_array(current_tags: DataFrame) -> DataFrame:
-    from reelscope.functions.text import split_current_tags
-
+    """Each handle's current tag text and its split into tags (empty items kept)."""
     return current_tags.select("username", "curr_vert", split_current_tags(F.col("curr_vert")).alias("verticals_array"))
