@@ -79,7 +79,10 @@ ACCOUNT_CURRENT_SQL = _with("SELECT * FROM account_current")
 VERTICAL_CURRENT_SQL = _with("SELECT * FROM vertical_current")
 ACCOUNT_MEDIAN_SQL = _with("SELECT * FROM account_median")
 SCORED_POSTS_SQL = _with("SELECT * FROM scored_posts")
-VIEWS_TIMELINE_SQL = _with("SELECT * FROM timeline ORDER BY post_date, scrape_date, username")
+VIEWS_TIMELINE_SQL = _with(
+    "SELECT * FROM timeline ORDER BY post_date NULLS FIRST, scrape_date NULLS FIRST, username NULLS FIRST, "
+    "post_id NULLS FIRST"
+)
 VIEWS_GAINED_SQL = """
 SELECT row_key, post_id, scrape_date, views,
     COALESCE(views - lag(views) OVER (PARTITION BY post_id ORDER BY scrape_date ASC NULLS LAST, row_key), 0)
@@ -135,7 +138,7 @@ WINNER_STATS_MODEL_SQL = _with(
     "SELECT model_stage_name AS model, team, count(*) AS total_posts, "
     "count(*) FILTER (WHERE views >= 100000) AS winner_count, "
     f"{_rate('count(*) FILTER (WHERE views >= 100000)', 'count(*)')} AS winner_rate_pct "
-    "FROM post_latest GROUP BY 1, 2 ORDER BY winner_count DESC"
+    "FROM post_latest GROUP BY 1, 2 ORDER BY winner_count DESC, total_posts DESC, model NULLS FIRST, team NULLS FIRST"
 )
 WINNER_STATS_ACCOUNT_SQL = _with(
     "SELECT username, acc_no, model_stage_name AS model, team, employee AS owner, "
@@ -179,7 +182,7 @@ DASHBOARD_TIMELINE_SQL = _with(
     "WHERE t.post_id IN (SELECT post_id FROM scored_posts "
     f"  WHERE model IN {_ACTIVE} AND content_type ILIKE '%reel%' "
     "  ORDER BY views DESC NULLS FIRST, post_id LIMIT 20) "
-    "AND t.scrape_date >= (SELECT max(scrape_date) FROM snapshots) - 21 ORDER BY t.scrape_date"
+    "AND t.scrape_date >= (SELECT max(scrape_date) FROM snapshots) - 21 ORDER BY t.scrape_date, t.post_id"
 )
 FILTER_COMBINATIONS_SQL = _with(
     f"SELECT DISTINCT qm, curr_tm AS tm, team, curr_vert FROM post_context WHERE model_stage_name IN {_ACTIVE}"
