@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.quantiles import exact_median
 from reelscope.session import checkpoint_root
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 1_000
 
 
 def account_clusters(snapshots: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -39,6 +39,8 @@ def account_clusters(snapshots: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"account clusters did not settle within {max_rounds} rounds; raise max_rounds")
     handles = snapshots.where(F.col("username").isNotNull()).select("username").distinct()
     clustered = handles.join(labels, "username", "left").withColumnRenamed("label", "cluster_id")
     sizes = clustered.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(
