@@ -126,3 +126,17 @@ def test_date_scoped_merge_equals_full_merge(spark, scratch_dir):
     # Untouched dates keep their directories.
     again = TableStore(spark, f"{scratch_dir}/store")
     assert again.manifest("snapshots")["2026-03-01"] == store.manifest("snapshots")["2026-03-01"]
+
+
+def test_import_ids_are_unique_and_uuid_shaped(spark, sf_medium):
+    from reelscope import jobs
+
+    table = jobs.daily_sheet_import(spark, sf_medium)
+    assert table.select("id").distinct().count() == table.count() == table.select("row_key").distinct().count()
+    new = jobs.insert_defaults(spark, sf_medium)
+    bad = new.where(~F.col("id").rlike(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"))
+    assert new.count() > 0 and bad.count() == 0
+    assert new.select("created_at").distinct().count() == 1
+    # The ids an import gives new keys are the ids the defaults job reports.
+    joined = new.join(table.select("row_key", F.col("id").alias("stored")), "row_key")
+    assert joined.where(F.col("id") != F.col("stored")).count() == 0 and joined.count() == new.count()
