@@ -120,3 +120,25 @@ def test_incremental_refresh_rewrites_only_touched_months(spark, scratch_dir):
     assert months_after["2026-01"] != months_before["2026-01"]
     full = derived.post_latest(store.read("snapshots"))
     assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
+
+
+def test_incremental_refresh_handles_deletes(spark, scratch_dir):
+    from reelscope.streaming.incremental import refresh_changed
+    from tests.fixtures import golden_snapshots
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    store.commit(snapshots=store.write("snapshots", golden_snapshots(spark)))
+    refresh_derived(store)
+    before = store.read("snapshots")
+    gone = ["p4__2026-03-03", "p2__2026-03-02"]  # p4's newest row; handle a's only row with two tags
+    store.commit(snapshots=store.write("snapshots", before.where(~F.col("row_key").isin(gone))))
+    after = store.read("snapshots")
+    refresh_changed(store, before, after, spark.createDataFrame([(k,) for k in gone], "row_key string"))
+    for name, full in [
+        ("post_latest", derived.post_latest(after)),
+        ("account_current", derived.account_current(after)),
+        ("vertical_current", derived.vertical_current(after)),
+    ]:
+        assert rows_of(store.read(name).select(*full.columns).collect()) == rows_of(full.collect()), name
+    medians = derived.account_median(derived.post_latest(after))
+    assert rows_of(store.read("account_median").collect()) == rows_of(medians.collect())
