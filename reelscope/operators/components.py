@@ -19,14 +19,15 @@ def _relink(edges: DataFrame, both_ways: bool) -> DataFrame:
 
     ``edges`` holds (u, v) with u > v.  With ``both_ways`` a node passes its
     minimum to larger neighbours (large star), otherwise to smaller ones and
-    itself (small star).
+    itself (small star).  The minima are checkpointed, so that both sides of the
+    join are plain shuffles and Spark can split a node with very many links.
     """
     if both_ways:
         around = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
         linked = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        least = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         down = edges.join(least, "u")
         linked = down.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
     return linked.where("u > v").distinct()
