@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.llm import mixing, overlap_join, packing, quality, toxicity
+from reelscope.llm import (
+    fingerprints, licenses, main_text, mixing, overlap_join, packing, quality, token_files, top_k, toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,29 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from each document."""
     return mixing.mixture(_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = _table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.train_labeller(pages))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose last quarter is replaced."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notice each document carries, if any."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best partners of every twentieth embedding among all others."""
+    return top_k.nearest_embeddings(_table(spark, folder, "embeddings"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What the written token files hold for every document."""
+    return token_files.token_files_round_trip(spark, _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
