@@ -10,20 +10,22 @@ space may form one token.  The ids are those of encoding the whole text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from array import array
+from functools import lru_cache, partial
+from itertools import islice
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 2
-# Encoded pieces kept per worker; the cache starts anew beyond it, which costs time only.
-CACHE_PIECES = 600_000
+# Encoded pieces kept per worker; the newer half is dropped beyond it, which costs time only.
+CACHE_PIECES = 1_200_000
 # White space after a space, or the character that marks the cuts.
 _ENCODE_WHOLE = re.compile(r" \s|\0")
+_FORM = partial(array, "I")
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return _FORM(ids).tobytes()
 
 
 class TextEncoder:
@@ -38,32 +40,19 @@ class TextEncoder:
     def whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces in long runs: one call for many, split again by character offsets."""
-        alone = [p for p in pieces if len(p) < 2 or p[0] != " "]
-        for piece, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            self.pieces[piece] = _as_bytes(e.ids)
-        runs = [p for p in pieces if len(p) >= 2 and p[0] == " "]
-        for at in range(0, len(runs), 20_000):
-            run = runs[at:at + 20_000]
-            e = self.tokenizer.encode("".join(run), add_special_tokens=False)
-            starts = np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids))
-            ends = np.searchsorted(starts, np.cumsum([len(p) for p in run])) * 4
-            ids, begin = _as_bytes(e.ids), 0
-            for piece, end in zip(run, ends.tolist()):
-                self.pieces[piece] = ids[begin:end]
-                begin = end
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a missing text is an empty one."""
         cut = [None if not t or _ENCODE_WHOLE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         if len(self.pieces) > CACHE_PIECES:
-            self.pieces.clear()
+            # Frequent pieces come early, so the older half is the more useful one.
+            self.pieces = dict(islice(self.pieces.items(), CACHE_PIECES // 2))
         known = self.pieces
-        missing = list({p for parts in cut if parts for p in parts if p not in known})
-        self._learn(missing)
+        missing = list(set().union(*(set(parts).difference(known) for parts in cut if parts)))
+        for at in range(0, len(missing), 10_000):
+            some = missing[at:at + 10_000]
+            known.update(zip(some, [_as_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
         return [
-            b"".join([known[p] for p in parts]) if parts else (self.whole(text) if text else b"")
+            b"".join(map(known.__getitem__, parts)) if parts else (self.whole(text) if text else b"")
             for parts, text in zip(cut, texts)
         ]
 
