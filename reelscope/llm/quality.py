@@ -56,12 +56,14 @@ def _features(data: np.ndarray, offsets: np.ndarray):
 
 
 def latent(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """The weighted feature shares of each text; 0 for an empty one."""
+    """The weighted feature shares of each text; minus infinity for one without words."""
     out = np.zeros(len(texts))
     for at, end, data, offsets in W.slices(texts):
-        for row, bins in _features(data, offsets):
+        for group, (row, bins) in enumerate(_features(data, offsets)):
             n = np.bincount(row, minlength=end - at)
             out[at:end] += np.bincount(row, weights[bins], end - at) / np.maximum(n, 1)
+            if group == 0:
+                out[at:end][n == 0] = -np.inf
     return out
 
 
@@ -148,11 +150,10 @@ def grade_texts(docs: DataFrame, model: GradeModel, passing: int = 1) -> DataFra
 
     def run(batches):
         for b in batches:
-            texts = b.column(where)
-            value = latent(texts, weights)
+            value = latent(b.column(where), weights)
+            blank = np.isneginf(value)
             above = 1 / (1 + np.exp(-np.clip(value[:, None] - thresholds, -30, 30)))
             chance = above[:, passing - 1] if len(thresholds) >= passing else np.ones(len(value))
-            blank = np.array([not (t and t.strip()) for t in texts.to_pylist()], bool)
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array(np.where(blank, 0.0, above.sum(axis=1))), pa.array(np.where(blank, 0.0, chance))],
                 [*b.schema.names, "expected_grade", "pass_chance"])

@@ -14,13 +14,16 @@ from array import array
 from functools import lru_cache, partial
 from itertools import islice
 
+import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 2
 # Encoded pieces kept per worker; the newer half is dropped beyond it, which costs time only.
-CACHE_PIECES = 1_200_000
+CACHE_PIECES = 500_000
 # White space after a space, or the character that marks the cuts.
 _ENCODE_WHOLE = re.compile(r" \s|\0")
+# New pieces encoded in one string.
+RUN_PIECES = 200
 _FORM = partial(array, "I")
 
 
@@ -36,23 +39,49 @@ class TextEncoder:
         # Special tokens' strings inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
+        # Bytes of text each id stands for; an end-of-word mark stands for none.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.width[list(vocabulary.values())] = [len(t.removesuffix("</w>")) for t in vocabulary]
+        self.keeps_space = self.width[self.tokenizer.encode(" a", add_special_tokens=False).ids].sum() == 2
 
     def whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in runs, and cut the ids by the text they stand for.
+
+        A run whose ids do not fall on the pieces' ends, as when lower-casing
+        changes a letter's width, is encoded piece by piece.
+        """
+        runs = [p for p in pieces if len(p) > 1 and p[0] == " "]
+        alone = [p for p in pieces if len(p) < 2 or p[0] != " "]
+        runs = [runs[at:at + RUN_PIECES] for at in range(0, len(runs), RUN_PIECES)]
+        for run, e in zip(runs, self.tokenizer.encode_batch_fast(["".join(r) for r in runs], add_special_tokens=False)):
+            ids = e.ids
+            text = run if self.keeps_space else ["".join(p.split()) for p in run]
+            ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in text])
+            reached = np.cumsum(self.width[ids])
+            cut = np.searchsorted(reached, ends)
+            if reached[-1] != ends[-1] or (reached[cut] != ends).any():
+                alone += run
+                continue
+            raw, cut = _as_bytes(ids), [0, *((cut + 1) * 4).tolist()]
+            self.pieces.update(zip(run, [raw[a:b] for a, b in zip(cut, cut[1:])]))
+        for at in range(0, len(alone), 10_000):
+            some = alone[at:at + 10_000]
+            self.pieces.update(zip(some, [_as_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a missing text is an empty one."""
         cut = [None if not t or _ENCODE_WHOLE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         if len(self.pieces) > CACHE_PIECES:
             # Frequent pieces come early, so the older half is the more useful one.
             self.pieces = dict(islice(self.pieces.items(), CACHE_PIECES // 2))
-        known = self.pieces
-        missing = list(set().union(*(set(parts).difference(known) for parts in cut if parts)))
-        for at in range(0, len(missing), 10_000):
-            some = missing[at:at + 10_000]
-            known.update(zip(some, [_as_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]))
+        self._learn(list(set().union(*(set(parts).difference(self.pieces) for parts in cut if parts))))
+        find = self.pieces.__getitem__
         return [
-            b"".join(map(known.__getitem__, parts)) if parts else (self.whole(text) if text else b"")
+            b"".join(map(find, parts)) if parts else (self.whole(text) if text else b"")
             for parts, text in zip(cut, texts)
         ]
 

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ LEAST_TOXIC_DOCS = 4
 LEAST_LOG_ODDS = 2.5
 # Surprise of its toxic count (twice the log-likelihood gain), so chance words stay out.
 LEAST_SURPRISE = 24.0
-SHORTEST_STEM = 4
+SHORTEST_STEM, LONGEST_STEM = 4, 12
 LEXICON_SIZE = 20_000
 
 # Letters that look like Latin ones, each above its replacement.
@@ -42,16 +44,22 @@ LOOKALIKES = str.maketrans(
 )
 # Digits and signs written for letters, each above the letter meant.
 DIGITS = str.maketrans("013457@$", "oieastas")
-_INSIDE = re.compile(r"[^\W\d_]+[013457@$]+(?=[^\W\d_])[^\W_]*|(?<!\w)[013457@$](?=[^\W\d_]{3})[^\W_]*")
+_BEFORE_LETTER = re.compile(r"[013457@$]+(?=[^\W\d_])")
 _GAP = re.compile(r"[\W_]+")
 
 
+def _letters(m: re.Match) -> str:
+    """Digits inside a word, or before three or more letters, stand for letters."""
+    inside = m.start() > 0 and m.string[m.start() - 1].isalpha()
+    return m[0].translate(DIGITS) if inside or m.string[m.end():m.end() + 3].isalpha() and m.end() + 3 <= len(m.string) else m[0]
+
+
 def fold(text: str | None) -> str:
     """Lower-case words with plain letters, one space around each."""
     text = (text or "").lower()
     if not text.isascii():
         text = text.translate(LOOKALIKES)
-    return f" {_GAP.sub(' ', _INSIDE.sub(lambda m: m[0].translate(DIGITS), text)).strip()} "
+    return f" {_GAP.sub(' ', _BEFORE_LETTER.sub(_letters, text)).strip()} "
 
 
 @dataclass(frozen=True)
@@ -88,12 +96,18 @@ def density(text: str | None, lexicon: Lexicon) -> float:
     return math.log1p(100 * sum(h[2] for h in hits) / max(folded.count(" ") - 1, 50))
 
 
-def _terms(texts: pd.Series) -> pd.Series:
-    """Distinct whole words and stems of each text."""
-    def of(text):
-        words = set(fold(text).split())
-        return [f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in range(SHORTEST_STEM, min(len(w), 12) + 1)})
-    return texts.map(of)
+def _term_counts(batches):
+    """Per batch of (text, toxic): each word and stem with its number of toxic and of clean texts."""
+    for b in batches:
+        counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        for text, toxic in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+            words = set(fold(text).split())
+            counts[toxic].update([f" {w} " for w in words])
+            counts[toxic].update({f" {w[:n]}" for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)})
+        for toxic, found in counts.items():
+            n = pa.array(found.values(), pa.int64())
+            none = pa.array(np.zeros(len(n), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), *((n, none) if toxic else (none, n))], ["term", "a", "b"])
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
@@ -102,10 +116,10 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         return Lexicon(())
-    terms = sample.select("toxic", F.explode(F.pandas_udf(_terms_udf, "array<string>")("text")).alias("term"))
+    terms = sample.select("text", "toxic").mapInArrow(_term_counts, "term string, a long, b long")
     a, b = F.col("a"), F.col("b")
     odds = F.log((a + 0.5) / (toxic - a + 0.5)) - F.log((b + 0.5) / (clean - b + 0.5))
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).withColumn("odds", odds)
+    counts = terms.groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).withColumn("odds", odds)
     surprise = 2 * a * F.log(a * (toxic + clean) / ((a + b) * toxic))
     strong = counts.where((a >= LEAST_TOXIC_DOCS) & (F.col("odds") >= LEAST_LOG_ODDS) & (surprise >= LEAST_SURPRISE))
     found = {r["term"]: r for r in strong.orderBy(F.desc("odds"), "term").limit(LEXICON_SIZE).collect()}
@@ -133,10 +147,6 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     return Lexicon(weights, exceptions, slope, offset)
 
 
-def _terms_udf(texts: pd.Series) -> pd.Series:
-    return _terms(texts)
-
-
 def _density_udf(lexicon: Lexicon):
     def run(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: density(t, lexicon)).astype("float64")
