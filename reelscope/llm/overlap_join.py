@@ -5,8 +5,9 @@ percentage.  Equal sets count as one.  The join has two steps:
 
 1. *Blocking.*  Linked sets differ in at most ``d`` shingles, so when hashing
    deals each set's shingles to more than ``d`` segments, some segment holds the
-   same shingles in both.  Sets that agree on a segment fall into one candidate
-   group; no link lies outside a group.
+   same shingles in both.  Sets that agree on a segment holding a rare shingle
+   fall into one candidate group; sets with few rare shingles are also grouped by
+   single ones.  No link lies outside a group.
 2. *T-occurrence search* inside each group, over inverted lists from shingle to
    sets: the short lists are merged and counted, sets that can still reach the
    required overlap are looked up in the long lists by binary search (the
@@ -31,15 +32,16 @@ from reelscope.llm.tables import store
 from reelscope.operators.components import connected_components
 
 # Shingles in one searched block: bounds a task's memory, not the result.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 # Inverted lists longer than this are looked up instead of merged.
 LONG_LIST = 4_096
 # Each family of segments serves set sizes within this ratio.
 SIZE_RATIO = 1.4
 # Families up to this size use single shingles (a prefix of each set in hash order) instead of segments.
 SMALL_SET = 24
-# Segments with fewer shingles say too little to join on.
-LEAST_SHARED = 2
+# Blocking leans on rare shingles.  Common ones are those that occur at least COMMON_COUNT times in one of
+# SAMPLED_SETS sets; they are kept as marks in a table of fixed size.  Any such table gives the same links.
+SAMPLED_SETS, COMMON_COUNT, MARK_BITS = 16, 3, 22
 
 
 def _size_families(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,10 +52,9 @@ def _size_families(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         differ = top * (100 - percent) // percent
         low, extra = max(top / SIZE_RATIO, 1), 0
         if top > SMALL_SET:
-            while True:  # room for segments that happen to hold too few shingles
-                mean = low / (differ + 1 + extra)
-                few = (differ + 1 + extra) * math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(LEAST_SHARED))
-                need = math.ceil(few + 3 * math.sqrt(few))
+            while True:  # room for segments that happen to hold no rare shingle, in sets where one in ten is common
+                few = (differ + 1 + extra) * math.exp(-0.9 * low / (differ + 1 + extra))
+                need = math.ceil(few + 2 * math.sqrt(few))
                 if need <= extra or extra > differ:
                     break
                 extra += max(1, (need - extra) // 8)
@@ -75,10 +76,14 @@ def _set_ids(row: np.ndarray, shingle: np.ndarray, n_rows: int) -> tuple[np.ndar
     return ids.view(np.int64), size
 
 
-def _segment_keys(row, shingle, size, ids, family, upper, segments, spare, percent):
+def _is_common(shingle: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return marks[(shingle >> np.uint64(64 - MARK_BITS)).astype(np.int64)]
+
+
+def _segment_keys(row, shingle, common, size, ids, family, upper, segments, spare, percent):
     """(key, set id) rows of the sets ``family`` places in a family (-1: none)."""
     keep = family[row] >= 0
-    row, shingle = row[keep], shingle[keep]
+    row, shingle, common = row[keep], shingle[keep], common[keep]
     of = family[row]
     out_key, out_id = [], []
     count = np.where(family >= 0, segments[family], 0)
@@ -89,12 +94,11 @@ def _segment_keys(row, shingle, size, ids, family, upper, segments, spare, perce
         r, s = row[long], W.mix(shingle[long])
         cell = base[r] + (s % count[r].astype(np.uint64)).astype(np.int64)
         total = int(count.sum())
-        held = np.bincount(cell, minlength=total)
+        useful = np.bincount(cell, ~common[long], total) > 0
         # Sums of 32-bit halves stay exact in doubles.
         low = np.bincount(cell, (s & np.uint64(0xFFFFFFFF)).astype(np.float64), total).astype(np.uint64)
         high = np.bincount(cell, (s >> np.uint64(32)).astype(np.float64), total).astype(np.uint64)
         owner = np.repeat(np.arange(len(count)), count)
-        useful = held >= LEAST_SHARED
         place = (np.arange(total) - base[owner]).astype(np.uint64)
         key = W.mix(W.mix(low + W.mix(high + place)) + upper[family[owner]].astype(np.uint64))
         out_key.append(key[useful])
@@ -103,8 +107,10 @@ def _segment_keys(row, shingle, size, ids, family, upper, segments, spare, perce
         needs_prefix |= (count > 0) & (blank > spare[family])
     pick = needs_prefix[row]
     if pick.any():
-        # Linked sets share a shingle among each one's first (size - required overlap + 1) in hash order.
-        r, s = row[pick], shingle[pick]
+        # Linked sets share a shingle among each one's first (size - required overlap + 1), rare ones first.
+        r, s, c = row[pick], shingle[pick], common[pick]
+        order = np.lexsort((s, c, r))
+        r, s = r[order], s[order]
         n = np.bincount(r, minlength=len(size))
         rank = np.arange(len(r)) - (np.cumsum(n) - n)[r]
         first = rank < size[r] - (size[r] * percent + 99) // 100 + 1
@@ -133,21 +139,42 @@ def shingle_set_ids(docs: DataFrame, width: int) -> DataFrame:
         run, f"doc_id {kind}, text_hash long, set_id long, n_shingles long")
 
 
+def _common_marks(docs: DataFrame, width: int) -> np.ndarray:
+    """Marks at the hashes of shingles that many sets share."""
+    def sampled(batches):
+        for b in batches:
+            for _, _, row, shingle, ids, _ in _sets(b.column(1), width):
+                once = np.zeros(len(ids), bool)
+                once[np.unique(ids, return_index=True)[1]] = True
+                part = (once & (ids.view(np.uint64) % np.uint64(SAMPLED_SETS) == 0))[row]
+                yield pa.RecordBatch.from_arrays([pa.array(shingle[part].view(np.int64))], ["shingle"])
+    counted = docs.select("doc_id", "text").mapInArrow(sampled, "shingle long").groupBy("shingle").count()
+    places = counted.where(F.col("count") >= COMMON_COUNT).select(
+        F.shiftrightunsigned("shingle", 64 - MARK_BITS).cast("int").alias("place")).distinct()
+    marks = np.zeros(1 << MARK_BITS, bool)
+    # At most 2**MARK_BITS small numbers.
+    marks[places.toArrow().column(0).to_numpy()] = True
+    return marks
+
+
 def _blocking_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(key, set_id): linked sets have at least one key in common."""
+    packed_marks = np.packbits(_common_marks(docs, width))
     upper, segments, spare = _size_families(percent)
     least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62  # smaller sets link to equal ones only
 
     def run(batches):
+        marks = np.unpackbits(packed_marks).view(bool)
         for b in batches:
             for _, _, row, shingle, ids, size in _sets(b.column(1), width):
+                common = _is_common(shingle, marks)
                 once = np.zeros(len(ids), bool)
                 once[np.unique(ids, return_index=True)[1]] = True
                 own = np.where(once & (size >= least), np.searchsorted(upper, size), -1)
                 # A set also visits the family below when a smaller partner may lie there.
                 below = np.where((own > 0) & (size * percent <= upper[np.maximum(own - 1, 0)] * 100), own - 1, -1)
                 for family in (own, below):
-                    keys, owners = _segment_keys(row, shingle, size, ids, family, upper, segments, spare, percent)
+                    keys, owners = _segment_keys(row, shingle, common, size, ids, family, upper, segments, spare, percent)
                     for k, o in zip(keys, owners):
                         yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(o)], ["key", "set_id"])
     return docs.select("doc_id", "text").mapInArrow(run, "key long, set_id long")
@@ -155,6 +182,8 @@ def _blocking_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
     """Links among one block's sets, or between two blocks: (set_id, root, links)."""
+    # Whole rows that repeat bring their set again.
+    table = table.take(pa.array(np.sort(np.unique(table.column("set_id").to_numpy(), return_index=True)[1])))
     side = table.column("side").to_numpy()
     size = table.column("n_shingles").to_numpy()
     order = np.lexsort((table.column("set_id").to_numpy(), size))
@@ -265,21 +294,23 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     members = store(sets.join(groups, "set_id"), "join-members")
     cells = _blocks(members, percent)
 
+    places = cells.groupBy("set_id").agg(F.collect_list(F.struct("cell", "side")).alias("places"))
+    wanted = members.join(places, "set_id").select(F.col("doc_id").alias("_doc"), F.col("set_id").alias("_set"), "copies", "places")
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc"))).select("doc_id", "text", "_set", "copies", "places")
+
     def pack(batches):
         for b in batches:
             for at, end, row, shingle, ids, size in _sets(b.column(1), width):
                 cut = np.append(0, np.cumsum(size)) * 8
                 raw = pa.Array.from_buffers(pa.large_binary(), end - at, [None, pa.py_buffer(cut.astype(np.int64)), pa.py_buffer(shingle)])
-                want = b.column(2)[at:end].to_numpy(zero_copy_only=False)
-                out = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(size), b.column(3)[at:end], raw.cast(pa.binary())],
-                                                 ["set_id", "n_shingles", "copies", "shingles"])
-                yield out.filter(pa.array(ids == want))
-    wanted = members.select(F.col("doc_id").alias("_doc"), F.col("set_id").alias("_set"), "copies")
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc"))).select("doc_id", "text", "_set", "copies")
-    packed = texts.mapInArrow(pack, "set_id long, n_shingles long, copies long, shingles binary")
-    # Rows that repeat both id and text bring the same set again.
-    placed = packed.join(cells, "set_id").dropDuplicates(["cell", "side", "set_id"])
-    found = store(placed.groupBy("cell").applyInArrow(lambda t: _search(t, percent, long_list), "set_id long, root long, links long"), "join-links")
+                # An id that names several texts also brings others than the one wanted.
+                same = pa.array(ids == b.column(2)[at:end].to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(size), b.column(3)[at:end], b.column(4)[at:end], raw.cast(pa.binary())],
+                    ["set_id", "n_shingles", "copies", "places", "shingles"]).filter(same)
+    packed = texts.mapInArrow(pack, "set_id long, n_shingles long, copies long, places array<struct<cell: string, side: int>>, shingles binary")
+    dealt = packed.select("set_id", "n_shingles", "copies", "shingles", F.inline("places"))
+    found = store(dealt.groupBy("cell").applyInArrow(lambda t: _search(t, percent, long_list), "set_id long, root long, links long"), "join-links")
 
     joined = connected_components(found.select("set_id", "root")).withColumnRenamed("node", "set_id")
     per_set = sets.select("set_id", "copies").join(joined, "set_id", "left").join(
