@@ -9,6 +9,7 @@ space may form one token.  The ids are those of encoding the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache, partial
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 # Encoded pieces kept per worker; the newer half is dropped beyond it, which costs time only.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 300_000
 # White space after a space, or the character that marks the cuts.
 _ENCODE_WHOLE = re.compile(r" \s|\0")
 # New pieces encoded in one string.
@@ -88,5 +89,6 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder per worker process and file."""
+    """One encoder per worker process and file; Spark runs a task per core, so it uses one thread."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(tokenizer_file)
