@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 # Encoded pieces kept per worker; the newer half is dropped beyond it, which costs time only.
-CACHE_PIECES = 300_000
+CACHE_PIECES = 200_000
 # White space after a space, or the character that marks the cuts.
 _ENCODE_WHOLE = re.compile(r" \s|\0")
 # New pieces encoded in one string.

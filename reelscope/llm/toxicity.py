@@ -20,10 +20,10 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reelscope.llm.tables import labelled_sample
 
@@ -98,7 +98,7 @@ def density(text: str | None, lexicon: Lexicon) -> float:
 
 def _term_counts(batches):
     """Per batch of (text, toxic): each word and stem with its number of toxic and of clean texts."""
-    for b in batches:
+    for b in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
             words = set(fold(text).split())
@@ -142,15 +142,22 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         begun = harmless.select("term", F.explode(F.array(*[F.substring("term", 1, n) for n in lengths])).alias("stem"))
         exceptions = tuple(sorted(r[0] for r in begun.join(starts, "stem").select("term").distinct().limit(LEXICON_SIZE).collect()))
     raw = Lexicon(weights, exceptions)
-    points = sample.select("toxic", F.pandas_udf(_density_udf(raw), "double")("text").alias("x")).toPandas()
-    slope, offset = _logistic(points["x"].to_numpy(), points["toxic"].to_numpy())
+    points = _with_density(sample.select("text", "toxic"), raw).select("toxic", "_density").toPandas()
+    slope, offset = _logistic(points["_density"].to_numpy(), points["toxic"].to_numpy())
     return Lexicon(weights, exceptions, slope, offset)
 
 
-def _density_udf(lexicon: Lexicon):
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: density(t, lexicon)).astype("float64")
-    return run
+def _with_density(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add column ``_density``; texts become Python strings a few at a time."""
+    where = docs.columns.index("text")
+
+    def run(batches):
+        for b in batches:
+            for at in range(0, b.num_rows, 256):
+                part = b.slice(at, 256)
+                found = pa.array([density(t, lexicon) for t in part.column(where).to_pylist()], pa.float64())
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*b.schema.names, "_density"])
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_density", DoubleType())]))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -171,9 +178,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.3) ->
 
     A null or empty text scores like one without any lexicon entry.
     """
-    scored = docs.withColumn("_x", F.pandas_udf(_density_udf(lexicon), "double")("text"))
-    score = 1 / (1 + F.exp(-(F.col("_x") * lexicon.slope + lexicon.offset)))
-    return scored.withColumn("score", score).withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("_x")
+    score = 1 / (1 + F.exp(-(F.col("_density") * lexicon.slope + lexicon.offset)))
+    return _with_density(docs, lexicon).withColumn("score", score).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")).drop("_density")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Lexicon:
