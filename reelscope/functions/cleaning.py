@@ -20,7 +20,7 @@ PROFILES = (HISTORY, DAILY)
 
 # A whole decimal number: sign, digits, optional fraction, optional exponent.
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_WHOLE_DECIMAL = f"^{_DECIMAL}$"
+WHOLE_DECIMAL = f"^{_DECIMAL}$"
 _LEADING_DECIMAL = f"(?U)^\\s*({_DECIMAL})"
 _DIGITS = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
@@ -79,7 +79,7 @@ def clean_metric(c: Column, profile: str) -> Column:
     _check(profile)
     if profile == HISTORY:
         t = utrim(c)
-        x = F.when(t.rlike(_WHOLE_DECIMAL), t.try_cast("double"))
+        x = F.when(t.rlike(WHOLE_DECIMAL), t.try_cast("double"))
     else:
         lead = F.regexp_extract(c, _LEADING_DECIMAL, 1)
         x = F.when(lead != "", lead.try_cast("double"))
@@ -104,7 +104,7 @@ def clean_integer(c: Column, profile: str) -> Column:
     if profile == HISTORY:
         approx = F.when(in_range, x.try_cast("long"))
     else:
-        approx = F.when(in_range, F.floor(x + F.lit(0.5)).try_cast("long"))
+        approx = F.when(in_range, (F.floor(x) + (x - F.floor(x) >= F.lit(0.5)).cast("long")).try_cast("long"))
     return F.when(t.rlike(_DIGITS), exact).otherwise(approx)
 
 

@@ -14,7 +14,7 @@ def multiplier_score(views: Column, median: Column) -> Column:
     The ratio is fixed to 15 decimals before rounding, so a double such as
     201/200 rounds to 1.01 as exact arithmetic would.
     """
-    ratio = (views / median).try_cast("decimal(38,15)")
+    ratio = F.try_divide(views, median).try_cast("decimal(38,15)")
     return F.when(median > 0, F.round(ratio, 2).cast("decimal(38,2)"))
 
 
@@ -29,7 +29,7 @@ def met_multiplier(
     factor: float = MULTIPLIER_FACTOR,
 ) -> Column:
     """Winner, or a positive median and an *unrounded* ratio of at least ``factor``."""
-    return is_winner(views, threshold) | ((median > 0) & (views / median >= F.lit(factor)))
+    return is_winner(views, threshold) | ((median > 0) & (F.try_divide(views, median) >= F.lit(factor)))
 
 
 def rate_pct(part: Column, whole: Column) -> Column:

@@ -457,6 +457,22 @@ def approx_views_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataF
     return approx.approx_views_quantiles_by_model(_derived(spark, data_dir, False, False).latest)
 
 
+def entity_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.entity_posts(read_table(spark, data_dir, "snapshots"))
+
+
+def entity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.entity_accounts(read_table(spark, data_dir, "snapshots"), read_table(spark, data_dir, "owner_qm"))
+
+
+def entity_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.entity_models(read_table(spark, data_dir, "snapshots"))
+
+
+def post_velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.post_velocity_outliers(derived.views_timeline(read_table(spark, data_dir, "snapshots")))
+
+
 def normalize_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post entity table of the normalised split."""
     return entities.normalize_entities(read_table(spark, data_dir, "snapshots")).posts

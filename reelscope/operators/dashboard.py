@@ -20,10 +20,6 @@ DEFAULT_TOP_LIMIT = 50
 TIMELINE_POSTS = 20
 LOOKBACK_DAYS = 21
 KPI_DAYS = 14
-# The active creator list is configuration.  Up to this many names are sent
-# to executors as a literal IN-list (pushed into the scan); beyond it the
-# filter becomes a semi-join against the configuration table.
-ACTIVE_LIST_CAP = 10_000
 
 TOP_REELS_COLUMNS = [
     "post_url", "post_timestamp", "model", "username", "acc_no", "owner", "qm", "tm", "curr_vert",
@@ -31,47 +27,24 @@ TOP_REELS_COLUMNS = [
 ]
 
 
-def active_model_names(model_config: DataFrame, cap: int = ACTIVE_LIST_CAP) -> list[str] | None:
-    """Active creator names in order, or None when the list exceeds ``cap``."""
-    rows = (
-        model_config.where(F.col("is_active"))
-        .select("model_name")
-        .distinct()
-        .orderBy("model_name")
-        .limit(cap + 1)
-        .collect()
-    )
-    if len(rows) > cap:
-        return None
-    return [r.model_name for r in rows]
-
-
-def active_models_table(model_config: DataFrame) -> DataFrame:
-    """Active creator names in order."""
-    return model_config.where(F.col("is_active")).select("model_name").distinct().orderBy("model_name")
-
-
 class Active:
-    """The active creator list, as names when small, else as a table."""
+    """The active creators: a configuration table, or names given directly."""
 
     def __init__(self, model_config: DataFrame | None = None, names: Sequence[str] | None = None):
+        self.names = None if names is None and model_config is not None else list(names or ())
         self.table = None
-        if names is not None:
-            self.names: list[str] | None = list(names)
-        elif model_config is None:
-            self.names = []
-        else:
-            self.names = active_model_names(model_config)
-            if self.names is None:
-                self.table = model_config.where(F.col("is_active")).select(F.col("model_name").alias("_m")).distinct()
+        if self.names is None:
+            self.table = model_config.where(F.col("is_active")).select(F.col("model_name").alias("_m")).distinct()
 
     def filter(self, df: DataFrame, f: Filters, model_col: str = "model", tm_col: str = "tm") -> DataFrame:
-        """Apply every dashboard filter; the model filter follows the fallback rule."""
+        """Apply every dashboard filter; without chosen models, active creators are kept if there are any."""
         if f.models or self.table is None:
             pred = flt.dashboard_predicate(f, self.names, model_col=model_col, tm_col=tm_col)
             return flt.apply(df, pred)
         pred = flt.dashboard_predicate(f, None, model_col=model_col, tm_col=tm_col)
-        return flt.apply(df, pred).join(self.table, F.col(model_col) == F.col("_m"), "left_semi")
+        none_active = self.table.agg(F.count(F.lit(1))).scalar() == 0
+        rows = flt.apply(df, pred).join(self.table, F.col(model_col) == F.col("_m"), "left")
+        return rows.where(F.col("_m").isNotNull() | none_active).drop("_m")
 
 
 def _rank(df: DataFrame) -> DataFrame:

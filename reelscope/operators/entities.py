@@ -1,7 +1,7 @@
 """Split flat snapshot rows into creator, account, post and snapshot tables.
 
-Accounts are keyed by account id (rows without one by handle), posts by post
-id; each entity carries its newest attributes, chosen with ``max_by`` so hot
+Accounts are keyed by account id (rows without one by handle; rows with neither
+keep a NULL account), posts by post id; every snapshot row is kept; each entity carries its newest attributes, chosen with ``max_by`` so hot
 accounts combine map-side.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.derived import recency
+from reelscope.operators.scoring import map_owner_to_qm
 
 
 @dataclass
@@ -28,13 +29,13 @@ def account_key() -> F.Column:
 
 
 def normalize_entities(snapshots: DataFrame) -> Entities:
-    rows = snapshots.where(F.col("username").isNotNull() | F.col("user_id").isNotNull()).withColumn("account_key", account_key())
+    rows = snapshots.withColumn("account_key", account_key())
     creators = rows.where(F.col("model_stage_name").isNotNull()).groupBy(F.col("model_stage_name").alias("model")).agg(
         F.count_distinct("account_key").alias("accounts"),
         F.min("scrape_date").alias("first_seen"),
         F.max("scrape_date").alias("last_seen"),
     )
-    accounts = rows.groupBy("account_key").agg(
+    accounts = rows.where(F.col("account_key").isNotNull()).groupBy("account_key").agg(
         F.max_by(
             F.struct("user_id", "username", F.col("model_stage_name").alias("model"), "acc_no", "employee",
                      "talent_manager", "team", "verticals", "followers"),
@@ -58,3 +59,25 @@ def normalize_entities(snapshots: DataFrame) -> Entities:
         "transferred", "created_at",
     )
     return Entities(creators, accounts, posts, facts)
+
+
+def entity_posts(snapshots: DataFrame) -> DataFrame:
+    """One row per post id: the newest known value of each descriptive column."""
+    newest = {"trial": "trial_type"}
+    columns = ["username", "post_url", "post_timestamp", "content_type", "caption", "verticals", "trial", "is_shared_to_feed"]
+    return snapshots.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), recency())).alias(newest.get(c, c)) for c in columns])
+
+
+def entity_accounts(snapshots: DataFrame, owner_qm: DataFrame) -> DataFrame:
+    """One row per handle with the attributes of its newest snapshot and its owner's manager."""
+    newest = F.max_by(F.struct("user_id", "acc_no", F.col("model_stage_name").alias("stage_name"), "employee",
+                               F.col("talent_manager").alias("tm")), recency())
+    rows = snapshots.where(F.col("username").isNotNull()).groupBy("username").agg(newest.alias("a")).select("username", "a.*")
+    return map_owner_to_qm(rows, owner_qm).select("username", "user_id", "acc_no", "stage_name", "employee", "qm", "tm")
+
+
+def entity_models(snapshots: DataFrame) -> DataFrame:
+    """One row per creator name with the team of its newest snapshot."""
+    return snapshots.where(F.col("model_stage_name").isNotNull()).groupBy(F.col("model_stage_name").alias("stage_name")).agg(
+        F.max_by("team", recency()).alias("team"))

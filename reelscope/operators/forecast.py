@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.operators.derived import post_latest
 from reelscope.schemas import WINNER_VIEWS
 
 EARLY_DAYS = 3
@@ -63,12 +64,14 @@ def winner_forecast(
 ) -> DataFrame:
     """p_winner for posts published in [score_from, score_to] that have an early snapshot.
 
-    The model is fitted only on posts published before ``train_before``.
+    The model is fitted only on posts published before ``train_before``, with
+    features and labels from snapshots dated before ``score_from``.
     """
-    feats = early_features(snapshots, latest)
-    # A post whose latest views are unknown has no label; it can still be scored.
-    train = feats.where((F.col("post_timestamp") < F.lit(train_before)) & F.col("label").isNotNull())
-    score = feats.where(F.col("post_timestamp").between(F.lit(score_from), F.lit(score_to)))
+    known = snapshots.where(F.col("scrape_date") < F.lit(score_from))
+    # A post whose latest views are unknown has no label.  The small table serves every fitting step.
+    train = early_features(known, post_latest(known)).where(
+        (F.col("post_timestamp") < F.lit(train_before)) & F.col("label").isNotNull()).persist()
+    score = early_features(snapshots, latest).where(F.col("post_timestamp").between(F.lit(score_from), F.lit(score_to)))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -77,6 +80,7 @@ def winner_forecast(
         ]
     )
     model = pipeline.fit(train)
+    train.unpersist()
     scored = model.transform(score)
     return scored.select("post_id", vector_to_array("probability")[1].alias("p_winner"))
 

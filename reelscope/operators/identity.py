@@ -1,12 +1,8 @@
 """Account identity across renames: connected components of handles and ids.
 
 Handles and account ids form a bipartite graph, one edge per distinct
-(handle, id) pair seen on a snapshot.  Components are found by iterated
-min-label propagation over the edge table: each round, every id takes the
-least label among its handles and every handle the least among its ids.
-Each round is two grouped aggregations over the edges; the loop stops when no
-label changes, after as many rounds as the longest rename chain.  Labels are
-checkpointed every round so lineage stays short on long chains.
+(handle, id) pair seen on a snapshot.  The number of rounds to find its
+components grows with the logarithm of the longest rename chain.
 """
 
 from __future__ import annotations
@@ -14,33 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.components import connected_components
 from reelscope.operators.quantiles import exact_median
-from reelscope.session import checkpoint_root
 
-MAX_ROUNDS = 1_000
 
-
-def account_clusters(snapshots: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def account_clusters(snapshots: DataFrame) -> DataFrame:
     """username, cluster_id (least account id in its component, NULL if none), cluster_size."""
-    checkpoint_root(snapshots.sparkSession)
-    edges = (
-        snapshots.where(F.col("username").isNotNull() & F.col("user_id").isNotNull())
-        .select("username", "user_id")
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.groupBy("username").agg(F.min("user_id").alias("label"))
-    for _ in range(max_rounds):
-        id_labels = edges.join(labels, "username").groupBy("user_id").agg(F.min("label").alias("label"))
-        new = edges.join(id_labels, "user_id").groupBy("username").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "username").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"account clusters did not settle within {max_rounds} rounds; raise max_rounds")
+    edges = snapshots.where(F.col("username").isNotNull() & F.col("user_id").isNotNull()).select("username", "user_id").distinct()
+    nodes = connected_components(edges.select(
+        F.concat(F.lit("handle:"), "username").alias("a"), F.concat(F.lit("id:"), F.col("user_id").cast("string")).alias("b")))
+    least = nodes.where(F.col("node").startswith("id:")).groupBy("component").agg(
+        F.min(F.expr("substring(node, 4)").cast("long")).alias("label"))
+    labels = nodes.where(F.col("node").startswith("handle:")).join(least, "component").select(
+        F.expr("substring(node, 8)").alias("username"), "label")
     handles = snapshots.where(F.col("username").isNotNull()).select("username").distinct()
     clustered = handles.join(labels, "username", "left").withColumnRenamed("label", "cluster_id")
     sizes = clustered.where(F.col("cluster_id").isNotNull()).groupBy("cluster_id").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.quantiles import exact_median
+from reelscope.schemas import MULTIPLIER_FACTOR, WINNER_VIEWS
 
 
 def utc_date(ts: Column) -> Column:
@@ -110,3 +111,24 @@ def post_growth_curve(timeline: DataFrame) -> DataFrame:
     )
     med = exact_median(aged, ["age_days"], "views", "median_views")
     return counts.join(med, "age_days", "left")
+
+
+def post_velocity_outliers(timeline: DataFrame, factor: float = MULTIPLIER_FACTOR) -> DataFrame:
+    """Posts whose daily gain in their first week is at least ``factor`` times their handle's median one.
+
+    ``timeline`` holds dated post snapshots.  A post needs early snapshots on
+    two days; the handle is that of its last early one.
+    """
+    early = timeline.where(F.col("views").isNotNull() & F.datediff("scrape_date", "post_date").between(0, 6))
+    at = F.struct("scrape_date", "row_key")
+    seen = F.struct("scrape_date", "views", "username")
+    posts = early.groupBy("post_id").agg(F.min_by(seen, at).alias("a"), F.max_by(seen, at).alias("z"))
+    days = F.datediff("z.scrape_date", "a.scrape_date")
+    gains = posts.where((days > 0) & F.col("z.username").isNotNull()).select(
+        "post_id", F.col("z.username").alias("username"), ((F.col("z.views") - F.col("a.views")) / days).alias("daily_gain"),
+        F.col("z.views").alias("early_views"))
+    typical = exact_median(gains, ["username"], "daily_gain", "typical_gain").where("typical_gain > 0")
+    ratio = F.col("daily_gain") / F.col("typical_gain")
+    return gains.join(typical, "username").withColumn("gain_ratio", ratio).where(F.col("gain_ratio") >= factor).select(
+        "post_id", "username", "daily_gain", "typical_gain", "gain_ratio", "early_views",
+        (F.col("early_views") >= WINNER_VIEWS).alias("is_winner"))

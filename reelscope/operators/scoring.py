@@ -55,8 +55,9 @@ def scored_posts(
 
     Posts whose handle has no median row (NULL handles) drop out.
     """
-    joined = latest.join(medians, "username", "inner")
-    ctx = post_context(joined, current, tags, owner_qm)
+    # The tables with one row per handle are joined first, so posts meet a hot handle only once.
+    handles = medians.join(tags, "username", "left")
+    ctx = map_owner_to_qm(latest.join(handles, "username").join(current, "user_id", "left"), owner_qm)
     views, med = F.col("views"), F.col("median_views")
     return ctx.select(
         F.col("id").alias("row_id"),

@@ -23,14 +23,16 @@ def write_latest(store: TableStore, latest: DataFrame, keep: dict | None = None)
     return store.write_by_date("post_latest", latest, publish_month(), keep=keep)
 
 
-def refresh_derived(store: TableStore, snapshots: DataFrame | None = None, **also_commit: str) -> DataFrame:
+def refresh_derived(store: TableStore, rows: DataFrame | None = None, **also_commit: str | None) -> DataFrame:
     """Write post_latest, then the medians from the *written* post_latest, then
     the current attributes and tags, and commit all four in one log entry.
 
-    ``also_commit`` names further entries to commit with the four tables.
+    They are computed from ``rows`` (a snapshot version not yet committed, say)
+    or else from the stored snapshots.  ``also_commit`` names further entries
+    to commit with the four tables.
     Returns the stored post_latest.
     """
-    snaps = snapshots if snapshots is not None else store.read("snapshots")
+    snaps = rows if rows is not None else store.read("snapshots")
     latest_path = write_latest(store, derived.post_latest(snaps))
     latest = store.read_path(latest_path)
     paths = {

@@ -28,10 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-# Upper bound on the files one write produces per date (see write_by_date).
-FILES_PER_DATE = 4
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """Open the store at ``root``; ``fresh`` declares a new, empty folder
@@ -75,10 +71,11 @@ class TableStore:
             raise KeyError(f"no stored table {name!r} under {self.root}")
         return entries[name]
 
-    def commit(self, **paths: str) -> None:
-        """Make the given table versions current together."""
+    def commit(self, **paths: str | None) -> None:
+        """Make the given table versions current together; None removes an entry."""
         entries = self.entries()
         entries.update(paths)
+        entries = {name: path for name, path in entries.items() if path is not None}
         seq = self._seq + 1
         rows = [(name, path) for name, path in sorted(entries.items())]
         (
@@ -155,24 +152,22 @@ class TableStore:
         date_col: str | Column,
         keep: dict[str | None, str] | None = None,
         sort_by: str | None = "post_id",
-        files_per_date: int = FILES_PER_DATE,
     ) -> str:
         """Write ``df`` as one directory per date and return a manifest path
         (not yet committed) listing those directories plus ``keep``.
         ``date_col`` is a column name or an expression over ``df`` (a month, say).
 
-        Rows are shuffled by (date, hash bucket of ``sort_by``), so a date is
-        written by at most ``files_per_date`` tasks: a big day is spread out
-        and a small one is not cut into a file per task.  Files are sorted by
-        ``sort_by`` so their statistics prune lookups by that key.
+        Rows are rebalanced by date: adaptive execution splits a big date over
+        as many tasks as its size asks for and keeps a small one in one file.
+        Files are sorted by ``sort_by`` so their statistics prune lookups by
+        that key.
         """
         token = uuid.uuid4().hex
         version = f"{self.root}/{name}/v-{token}"
         part = F.col(date_col) if isinstance(date_col, str) else date_col
         parted = df.withColumn("_part", part.cast("string"))
         if sort_by:
-            bucket = F.pmod(F.xxhash64(F.col(sort_by)), F.lit(files_per_date))
-            parted = parted.repartition(F.col("_part"), bucket).sortWithinPartitions("_part", sort_by)
+            parted = parted.hint("rebalance", "_part").sortWithinPartitions("_part", sort_by)
         parted.write.mode("errorifexists").partitionBy("_part").parquet(version)
         entries: dict[str | None, str] = dict(keep or {})
         try:

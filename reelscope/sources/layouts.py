@@ -27,13 +27,3 @@ def bind_history(workbook_rows: DataFrame, cells_col: str = "cells") -> DataFram
 def bind_daily(sheet_rows: DataFrame) -> DataFrame:
     """delivery, row_no and the 22 text fields; the three ignored cells are dropped."""
     return sheet_rows.select("delivery", "row_no", *PAYLOAD_COLUMNS)
-
-
-def daily_from_cells(rows: DataFrame, cells_col: str = "cells") -> DataFrame:
-    """Daily layout from a positional cell array (as read from CSV or a sheet)."""
-    cells = F.col(cells_col)
-    return rows.select(
-        "delivery",
-        "row_no",
-        *[F.get(cells, DAILY_LAYOUT[name]).alias(name) for name in PAYLOAD_COLUMNS],
-    )

@@ -94,8 +94,8 @@ def _number_text(v: str) -> str:
         x = float(v)
     except ValueError:
         return v
-    if x.is_integer() and "." not in v and "e" not in v.lower():
-        return str(int(x))
+    if v.lstrip("+-").isdigit():
+        return v
     return repr(x)
 
 

@@ -64,7 +64,7 @@ def test_stacked_halves_have_equal_totals(spark):
 def test_model_filter_fallback(spark):
     d = _derived(spark)
     active = Active(d.model_config)
-    assert active.names == ["m1", "m2"]
+    assert sorted(r[0] for r in active.table.collect()) == ["m1", "m2"]
     chosen = dashboard.top_reels(d, Filters.of(models="m3"), active).count()
     assert chosen == 0
     assert dashboard.top_reels(d, Filters(), Active(names=[])).count() == 6
