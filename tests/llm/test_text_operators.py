@@ -1,5 +1,7 @@
 """Scoring, extraction and license scans on made-up texts."""
 
+from importlib.resources import files
+
 import numpy as np
 
 from reelscope.llm import licenses, main_text, quality, toxicity
@@ -83,6 +85,31 @@ def test_licenses(spark):
     assert got == {1: "MIT", 2: None, 3: None, 4: "Apache-2.0", 5: "GPL-3.0", 6: None}
 
 
+def test_license_names_and_versions_must_match():
+    scan = licenses.Notices(*licenses.templates()).scan
+
+    def names(text):
+        return [n[0] for n in scan(text, 0.8)]
+    assert names("Released under the GNU General Public License") == ["GPL-1.0-or-later"]
+    assert names("Released under the BSD License") == ["LicenseRef-BSD"]
+    assert names("Licensed under CC BY 3.0") == ["CC-BY-3.0"] and names("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0"]
+    assert names("Licensed under the Apache License, Version 2.0 or the MIT License, at your option.") == ["Apache-2.0", "MIT"]
+    assert names("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert names("Released under the MIT License. " + "other words " * 50 + "Licensed under CC BY-SA 4.0.") == ["MIT", "CC-BY-SA-4.0"]
+    assert names("Licensed under CC BY 4.0. Mit besten Grüßen") == ["CC-BY-4.0"]
+    assert names("SPDX-License-Identifier: MPL-2.0") == ["MPL-2.0"]
+
+
+def test_full_license_texts_are_told_apart():
+    notices, texts = licenses.templates()
+    scan = licenses.Notices(notices, texts).scan
+    for f in (files("reelscope.llm") / "license_texts").iterdir():
+        whole = f.read_text("utf-8")
+        found = scan("some words before it " * 9 + whole.replace(" any ", " each ") + "and after it " * 9, 0.8)
+        assert f.name[:-4] in [n[0] for n in found if n[1] > 0.9], (f.name, found)
+        assert {n[0] for n in found} <= {f.name[:-4]}, (f.name, found)
+
+
 def test_alignment_is_rising():
     assert licenses.align("a x b y c".split(), "a b c".split()) == [(0, 0), (2, 1), (4, 2)]
     assert licenses.align("c b a".split(), "a b c".split()) in ([(0, 2)], [(1, 1)], [(2, 0)])
