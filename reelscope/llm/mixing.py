@@ -105,8 +105,12 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float =
 
 
 def training_order(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
-    """The mix itself: every copy taken, with the columns of ``docs``, sorted by the time it is due."""
+    """The mix itself: every copy taken, with the columns of ``docs``, sorted by the time it is due.
+
+    ``training_position`` rises in that order, which files read again do not keep.
+    """
     planned = planned_copies(docs, weights, budget).where("_copies > 0")
     copies = planned.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
     due = copies.withColumn("_due", due_time(F.col("_copy")))
-    return due.repartitionByRange("_due", "_order").sortWithinPartitions("_due", "_order").select(*docs.columns)
+    ordered = due.repartitionByRange("_due", "_order").sortWithinPartitions("_due", "_order")
+    return ordered.select(*docs.columns, F.monotonically_increasing_id().alias("training_position"))

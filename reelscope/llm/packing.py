@@ -5,8 +5,9 @@ taking what is left over; all others stay whole.  The pieces are packed by a
 grouping genetic algorithm: an individual is a set of filled sequences, and
 crossover injects well-filled sequences of one parent into the other, removes
 the sequences that then hold a document twice, and puts the displaced documents
-back by best fit.  The pieces are dealt at random to shards of bounded size, and
-on each shard a few islands evolve side by side and pass on their best packing.
+back by best fit.  Each shard takes a run of bounded length from the order of the
+documents, and on it a few islands evolve side by side and pass on their best
+packing.  Sequences are numbered along that order, so a curriculum stays in force.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.tables import store
+from reelscope.llm.tables import running_total, store
 from reelscope.llm.tokens import END_ID, encoder
 
 SEQUENCE_TOKENS = 1_024
@@ -31,15 +32,18 @@ GENERATIONS = 12
 MIGRATE_EVERY = 4
 
 
-def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 and a unique row number per piece of each row's text."""
+def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, order: str | None = None) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32, place and a unique row number per piece of each row's text.
+
+    ``place`` is the row's value in column ``order``, or 0 without one.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         encode, row = encoder(tokenizer_file).encode, TaskContext.get().partitionId() << 36
         for b in batches:
             for at in range(0, b.num_rows, 256):
-                keys, out = b.column(0)[at:at + 256], []
+                keys, places, out = b.column(0)[at:at + 256], b.column(2)[at:at + 256], []
                 for k, ids in enumerate(encode(b.column(1)[at:at + 256].to_pylist())):
                     ids += END_ID.to_bytes(4, "little")
                     n = len(ids) // 4
@@ -50,10 +54,11 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS
                         begin, row = end, row + 1
                 k, *rest = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(k)), pa.array(rest[0], pa.int32()), *[pa.array(c, pa.int64()) for c in rest[1:]]],
-                    ["doc_id", "piece", "start", "length", "ids_crc32", "row"])
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, row long")
+                    [keys.take(pa.array(k)), pa.array(rest[0], pa.int32()), *[pa.array(c, pa.int64()) for c in rest[1:]], places.take(pa.array(k))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "row", "place"])
+    place = F.col(order) if order else F.lit(0)
+    return docs.select("doc_id", "text", place.cast("long").alias("place")).mapInArrow(
+        run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, row long, place long")
 
 
 class Packing:
@@ -141,31 +146,33 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS, seed: int = 0) ->
 def _pack_shard(capacity: int):
     def run(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         # Any order of the same rows gives the same packing, so a repeated task agrees with the first.
-        shard = shard.sort_values("row", ignore_index=True)
+        shard = shard.sort_values("before", ignore_index=True)
         lengths = shard["length"].to_numpy()
         sequence, offset = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64)
-        for number, items in enumerate(pack(lengths, capacity, int(key[0]))):
+        # Full pieces fill a sequence alone.
+        loose = np.flatnonzero(lengths < capacity)
+        filled = [np.array([i]) for i in np.flatnonzero(lengths == capacity)]
+        if len(loose):
+            filled += [np.sort(loose[items]) for items in pack(lengths[loose], capacity, int(key[0]))]
+        for number, items in enumerate(sorted(filled, key=lambda items: (items.mean(), items[0]))):
             sequence[items] = (int(key[0]) << 20) + number
             offset[items] = np.cumsum(lengths[items]) - lengths[items]
-        return shard.drop(columns=["shard", "row"]).assign(sequence_id=sequence, offset=offset)
+        return shard.drop(columns=["shard", "before"]).assign(sequence_id=sequence, offset=offset)
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, order: str | None = None) -> DataFrame:
     """Place every piece of every row of ``docs`` (doc_id, text) in a sequence of at most ``capacity`` tokens.
 
     doc_id, piece, start, length, ids_crc32, sequence_id, offset.  A null or
     empty text is one piece holding the end token alone.  Repeated rows are
-    packed as often as they occur.
+    packed as often as they occur.  ``sequence_id`` rises along the whole-number
+    column ``order``, or along the rows as read without one; only documents less
+    than SHARD_PIECES pieces apart change places.
     """
-    cut = store(pieces(docs, tokenizer_file, capacity), "pack-pieces")
-    loose = cut.where(F.col("length") < capacity)
-    shards = max(1, -(-loose.count() // SHARD_PIECES))
-    dealt = loose.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    columns = [f for f in cut.schema.fields if f.name != "row"]
+    cut = store(pieces(docs, tokenizer_file, capacity, order), "pack-pieces")
+    placed = running_total(cut, [F.col("place"), F.col("row")], F.lit(1), "pack-order")
+    columns = [f for f in cut.schema.fields if f.name not in ("row", "place")]
+    dealt = placed.select(*[f.name for f in columns], "before", F.floor(F.col("before") / SHARD_PIECES).alias("shard"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in columns) + ", sequence_id long, offset long"
-    packed = dealt.groupBy("shard").applyInPandas(_pack_shard(capacity), schema)
-    # Full pieces fill a sequence alone; their numbers lie above those of the shards.
-    full = cut.where(F.col("length") == capacity).select(
-        *[f.name for f in columns], (F.col("row") + (1 << 61)).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return packed.unionByName(full)
+    return dealt.groupBy("shard").applyInPandas(_pack_shard(capacity), schema)

@@ -56,6 +56,26 @@ def test_packing_holds_every_id_once(spark, tokenizer_dir):
     assert packing.pack_documents(_docs(spark).limit(0), path).count() == 0
 
 
+def test_packing_keeps_the_training_order(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 50)
+    docs = spark.createDataFrame([(i, "word " * (1 + i % 90), 1_000 - i) for i in range(400)], "doc_id long, text string, turn long")
+    rows = packing.pack_documents(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), capacity=64, order="turn").toPandas()
+    rows = rows.assign(turn=1_000 - rows.doc_id).sort_values(["turn", "piece"], ignore_index=True)
+    shard = rows.index // 50
+    assert (rows.groupby(shard).sequence_id.min()[1:].to_numpy() > rows.groupby(shard).sequence_id.max()[:-1].to_numpy()).all()
+    means = rows.assign(at=rows.index).groupby("sequence_id")["at"].mean()
+    assert means.is_monotonic_increasing
+
+
+def test_training_positions_follow_the_schedule(spark):
+    # Source "a" is used more and more, "c" less and less.
+    docs = spark.createDataFrame([(i, f"some words {i}", "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    mix = mixing.training_order(docs).toPandas().sort_values("training_position")
+    half = len(mix) // 2
+    early, late = Counter(mix.source[:half]), Counter(mix.source[half:])
+    assert mix.training_position.is_unique and early["a"] < late["a"] and early["c"] > late["c"]
+
+
 def test_genetic_packing_is_close_to_the_bound():
     lengths = np.random.default_rng(5).integers(1, 1024, 2_000)
     bins = packing.pack(lengths)
