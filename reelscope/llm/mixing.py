@@ -7,8 +7,8 @@ random order until its target is met.
 
 Each source also has a schedule, a weight that changes linearly over training
 time.  Its integral is the part of the source used by a given time; inverting it
-gives every copy the time at which it is due.  Sorting copies by that time
-yields the training order.
+at the words that come before a copy gives the time at which the copy is due.
+Sorting copies by that time yields the training order.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ BUDGET = 1.5
 MOST_COPIES = 2
 # Schedules per weight: the source's rate at the start and at the end of training.
 SCHEDULES = ((0.5, 1.5), (1.0, 1.0), (1.5, 0.5))
-# Parts of the random order in which the last copy's cut is sought.
+# Parts of the random order, whose words are summed first on their own.
 ORDER_PARTS = 8_192
 
 
@@ -34,7 +34,11 @@ def word_count(text: str = "text") -> Column:
 
 
 def source_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
-    """One row per source of (source, part, size): its size, target, whole copies and cut in the random order."""
+    """One row per source and part of (source, part, size).
+
+    The source's turn, size and target, the copies taken of the part's documents,
+    and the words of the source in earlier parts (``ahead``).
+    """
     parts = store(sized.groupBy("source", "part").agg(F.sum("size").alias("words")), "mix-parts")
     # The windows without partitions below run over one row per source.
     sources = parts.groupBy("source").agg(F.sum("words").alias("source_size")).withColumn(
@@ -54,42 +58,45 @@ def source_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: fl
     sources = sources.withColumn("copies", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int"))
     sources = sources.withColumn("quota", F.col("target") - F.col("copies") * F.col("source_size"))
 
-    before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ordered = parts.withColumn("before", before).withColumnRenamed("source", "_source")
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = parts.withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumnRenamed("source", "_source")
     # A part is in when most of it lies below the quota.
-    cut = ordered.join(sources, F.col("source").eqNullSafe(F.col("_source"))).where(
-        F.col("before") + F.col("words") / 2 < F.col("quota")).groupBy("turn").agg((F.max("part") + 1).alias("cut"))
-    return sources.join(cut, "turn", "left").select(
-        "source", "turn", "source_size", "target", "copies", F.coalesce("cut", F.lit(0)).alias("cut"))
+    one_more = (F.col("ahead") + F.col("words") / 2 < F.col("quota")).cast("int")
+    return ordered.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "source", "part", "turn", "source_size", "target", (F.col("copies") + one_more).alias("copies"), "ahead")
 
 
 def planned_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
-    """Add _size, _source_size, _target, _copies, _turn and _order to every row of ``docs`` (doc_id, text, source).
+    """Add _size, _source_size, _target, _copies, _turn, _order and _before to every row of ``docs`` (doc_id, text, source).
 
-    A null source is a source of its own; a null text has size 0.
+    ``_before`` counts the words of the source's documents earlier in the random
+    order.  A null source is a source of its own; a null text has size 0.
     """
     order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     ready = docs.withColumn("_size", word_count()).withColumn("_order", order)
-    part = F.floor(F.col("_order") * ORDER_PARTS).cast("int")
-    sized = ready.select("source", part.alias("part"), F.col("_size").alias("size"))
+    ready = ready.withColumn("_part", F.floor(F.col("_order") * ORDER_PARTS).cast("int"))
+    sized = ready.select("source", F.col("_part").alias("part"), F.col("_size").alias("size"))
     plan = store(source_plan(sized, weights, budget), "mix-plan").select(
-        F.col("source").alias("_source"), F.col("turn").alias("_turn"), F.col("source_size").alias("_source_size"),
-        F.col("target").alias("_target"), F.col("copies").alias("_whole"), F.col("cut").alias("_cut"))
-    joined = ready.join(plan, ready["source"].eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copies", F.col("_whole") + (part < F.col("_cut")).cast("int")).drop("_source", "_whole", "_cut")
+        F.col("source").alias("_source"), F.col("part").alias("_plan_part"), F.col("turn").alias("_turn"),
+        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("copies").alias("_copies"), F.col("ahead").alias("_ahead"))
+    joined = ready.join(plan, ready["source"].eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_plan_part")))
+    earlier = Window.partitionBy("_turn", "_part").orderBy("_order", "doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_ahead") + F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    return joined.withColumn("_before", before).drop("_source", "_part", "_plan_part", "_ahead")
 
 
 def due_time(copy: Column, schedules: Sequence[tuple[float, float]] = SCHEDULES) -> Column:
     """Training time (0 to 1) at which a copy is due, from the planned columns.
 
-    The part of the source used before it is inverted through the integral of
+    The share of the target used before it is inverted through the integral of
     the linear schedule: start * t + (end - start) * t**2 / 2.
     """
-    used = F.least((copy + F.col("_order")) * F.try_divide(F.col("_source_size").cast("double"), F.col("_target")), F.lit(1.0))
+    words = copy * F.col("_source_size") + F.col("_before")
+    used = F.coalesce(F.least(F.try_divide(words.cast("double"), F.col("_target")), F.lit(1.0)), F.lit(0.0))
     start = F.element_at(F.array(*[F.lit(float(a)) for a, _ in schedules]), (F.col("_turn") % len(schedules) + 1).cast("int"))
     end = F.element_at(F.array(*[F.lit(float(b)) for _, b in schedules]), (F.col("_turn") % len(schedules) + 1).cast("int"))
     curved = (F.sqrt(start * start + (end * end - start * start) * used) - start) / F.when(end != start, end - start)
-    return F.coalesce(curved, used, F.lit(0.0))
+    return F.coalesce(curved, used)
 
 
 def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:

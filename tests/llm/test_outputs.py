@@ -67,6 +67,15 @@ def test_packing_keeps_the_training_order(spark, tokenizer_dir, monkeypatch):
     assert means.is_monotonic_increasing
 
 
+def test_due_times_follow_the_words_used(spark):
+    # Two long documents hold most of the only source, whose rate rises from 0.5 to 1.5.
+    sizes = [3_000, 2_000, *[10] * 200]
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    rows = mixing.mixture(docs).toPandas().sort_values("first_due", ignore_index=True)
+    used = (rows["size"].cumsum() - rows["size"]) / rows.target
+    assert (0.5 * rows.first_due + 0.5 * rows.first_due**2).to_numpy() == pytest.approx(used.to_numpy())
+
+
 def test_training_positions_follow_the_schedule(spark):
     # Source "a" is used more and more, "c" less and less.
     docs = spark.createDataFrame([(i, f"some words {i}", "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
