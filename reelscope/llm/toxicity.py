@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts are folded first (look-alike letters and digits written for letters
-become plain ones), then one Aho-Corasick pass finds all lexicon entries.  A
-score grows with the weight found per word of the text; entries inside an
-exception phrase do not count.
+become plain ones), then one Aho-Corasick pass finds all lexicon entries.  Words
+that mix letters with digits or signs are looked up as written and with letters
+throughout, and count by the heavier form.  A score grows with the weight found
+per word of the text; entries inside an exception phrase do not count.
 
 The lexicon is learned from labelled documents: words and word stems much more
 frequent in toxic documents, weighted by their log-odds.  Words that carry such
@@ -44,22 +45,40 @@ LOOKALIKES = str.maketrans(
 )
 # Digits and signs written for letters, each above the letter meant.
 DIGITS = str.maketrans("013457@$", "oieastas")
-_BEFORE_LETTER = re.compile(r"[013457@$]+(?=[^\W\d_])")
-_GAP = re.compile(r"[\W_]+")
+# A word with such a digit or sign; each word is tried once, from its start.
+_MIXED = re.compile(r"(?<![\w@$])[^\W013457]*+[013457@$][\w@$]*+")
+# Digits and signs between letters, or before three or more, mostly stand for letters.
+_MEANT = re.compile(r"[^\W\d][013457@$]+[^\W\d]|^[013457@$]+[^\W\d]{3}")
+_LETTER = re.compile(r"[^\W\d]")
+_GAP = re.compile(r"\W+")
 
 
-def _letters(m: re.Match) -> str:
-    """Digits inside a word, or before three or more letters, stand for letters."""
-    inside = m.start() > 0 and m.string[m.start() - 1].isalpha()
-    return m[0].translate(DIGITS) if inside or m.string[m.end():m.end() + 3].isalpha() and m.end() + 3 <= len(m.string) else m[0]
+def _spaced(text: str) -> str:
+    return f" {_GAP.sub(' ', text).strip()} "
 
 
-def fold(text: str | None) -> str:
-    """Lower-case words with plain letters, one space around each."""
-    text = (text or "").lower()
+def readings(text: str | None) -> tuple[str, list[tuple[str, str]]]:
+    """The folded text, and for each word mixing letters with digits or signs its form there and its other one."""
+    text = (text or "").lower().replace("_", " ")
     if not text.isascii():
         text = text.translate(LOOKALIKES)
-    return f" {_GAP.sub(' ', _BEFORE_LETTER.sub(_letters, text)).strip()} "
+    others: list[tuple[str, str]] = []
+
+    def read(m: re.Match) -> str:
+        plain = m[0]
+        if not _LETTER.search(plain):
+            return plain
+        likely, other = plain, plain.translate(DIGITS)
+        if _MEANT.search(plain):
+            likely, other = other, likely
+        others.append((_spaced(likely), _spaced(other)))
+        return likely
+    return _spaced(_MIXED.sub(read, text)), others
+
+
+def fold(text: str | None) -> str:
+    """Lower-case words with plain letters in their likelier form, one space around each."""
+    return readings(text)[0]
 
 
 @dataclass(frozen=True)
@@ -83,17 +102,25 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     return found
 
 
-def density(text: str | None, lexicon: Lexicon) -> float:
-    """Lexicon weight per hundred words, on a log scale; texts below 50 words count as 50."""
-    folded = fold(text)
-    if not lexicon.weights:
-        return 0.0
+def _weight(folded: str, lexicon: Lexicon) -> float:
     hits, spared = [], []
     for end, (length, weight) in _automaton(lexicon).iter(folded):
         (spared if weight is None else hits).append((end - length + 1, end, weight))
     if spared:
         hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in spared)]
-    return math.log1p(100 * sum(h[2] for h in hits) / max(folded.count(" ") - 1, 50))
+    return sum(h[2] for h in hits)
+
+
+def density(text: str | None, lexicon: Lexicon) -> float:
+    """Lexicon weight per hundred words, on a log scale; texts below 50 words count as 50."""
+    if not lexicon.weights:
+        return 0.0
+    folded, others = readings(text)
+    weight = _weight(folded, lexicon)
+    for likely, other in others:
+        if more := _weight(other, lexicon):
+            weight += max(more - _weight(likely, lexicon), 0)
+    return math.log1p(100 * weight / max(folded.count(" ") - 1, 50))
 
 
 def _term_counts(batches):
@@ -101,7 +128,8 @@ def _term_counts(batches):
     for b in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-            words = set(fold(text).split())
+            folded, others = readings(text)
+            words = set(folded.split()).union(*(other.split() for _, other in others))
             counts[toxic].update([f" {w} " for w in words])
             counts[toxic].update({f" {w[:n]}" for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)})
         for toxic, found in counts.items():

@@ -8,10 +8,18 @@ from reelscope.llm import licenses, main_text, quality, toxicity
 
 
 def test_folding_undoes_disguises():
-    assert toxicity.fold("You 1D10T, 3rd wоrthless! cl0wn") == " you 1diot 3rd worthless clown "[:5] + "1diot 3rd worthless clown "
+    assert toxicity.fold("You 1D10T, 3rd wоrthless! cl0wn") == " you idiot 3rd worthless clown "
     assert toxicity.fold(None) == toxicity.fold(" \n") == "  "
 
 
+def test_disguised_words_meet_their_entries():
+    words = toxicity.Lexicon(((" ass ", 5.0), (" b4 ", 5.0), (" idiot", 5.0), (" shit ", 5.0)))
+    once = toxicity.density("idiot", words)
+    for text in ("1d10t", "$h1t", "a$$", "a55!", "b4", "idi0t5", "an 1diot"):
+        assert toxicity.density(text, words) == once > 0, text
+    assert toxicity.density("455 $5 4.5", words) == 0.0
+
+
 def test_exceptions_spare_a_match():
     words = toxicity.Lexicon(((" scum", 5.0),), exceptions=(" scumble ",))
     assert toxicity.density("a scumble of paint", words) == 0.0 < toxicity.density("you scum", words)
