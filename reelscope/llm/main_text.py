@@ -1,14 +1,15 @@
 """Main text of web pages, found by a recurrent labeller of page blocks.
 
 A page is read as the sequence of its text blocks (what lies between block-level
-tags).  Each block becomes a vector of hashed tag-path words (element names,
-classes and ids of the elements around it), hashed words of its text and a few
-measures.  A bidirectional LSTM reads the whole sequence, so each block is
+tags).  Each block becomes a vector of known tag-path words (element names,
+classes and ids of the elements around it), hashed words of its whole text and a
+few measures.  A bidirectional LSTM reads the whole sequence, so each block is
 judged in the context of the page, and a block labelled as content is kept.
 
 Pages come without labels.  The network is trained on layouts put together at
-random from the usual containers of articles and of everything around them,
-filled with words of a bounded sample of the pages.
+random from the usual containers of articles and of everything around them.
+Each is filled with words that a bounded sample of the pages has in containers of
+the same kind.
 """
 
 from __future__ import annotations
@@ -24,14 +25,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pages whose words fill the training layouts, and distinct words taken from each.
+# Pages whose words fill the training layouts, and words of each kind taken from each.
 SAMPLE_PAGES = 200
 SAMPLE_WORDS = 200
 LESSONS = 1_500
-PATH_BINS, WORD_BINS, MEASURES = 192, 32, 4
-INPUTS = PATH_BINS + WORD_BINS + MEASURES
 HIDDEN = 16
 
+# Usual containers: of an article's text, and of what surrounds or interrupts it.
+ARTICLE_BOXES = (
+    "<article", "<main", "<div article", "<div content", "<div post", "<div entry", "<div story", "<section article body",
+    "<div main content", "<div post body", "<div page content", "<section", "<div")
+OTHER_BOXES = (
+    "<nav", "<header", "<footer", "<aside", "<form", "<div ad", "<div ads", "<div advert", "<div advertisement", "<div banner",
+    "<div sponsored", "<div promo", "<div sidebar", "<div menu", "<ul menu", "<div nav", "<div navigation", "<div breadcrumbs",
+    "<div header", "<div footer", "<div cookie notice", "<div cookies", "<div notice", "<div consent", "<div alert", "<div popup",
+    "<div modal", "<div newsletter", "<div subscribe", "<div login", "<div search", "<div share", "<div social", "<div related",
+    "<div recommended", "<div tags", "<div widget", "<div copyright", "<div legal", "<div disclaimer")
+COMMENT_BOXES = ("<section comments", "<div comments", "<div comment", "<ol comment list", "<div discussion", "<div replies", "<div responses")
+# Every name the layouts use has an input of its own; other names would say nothing, so they have none.
+PATH_WORDS = {w: k for k, w in enumerate(sorted(
+    {w for box in ARTICLE_BOXES + OTHER_BOXES + COMMENT_BOXES for w in box.split()}
+    | set("<html <body <h1 <h2 <h3 <p <ul <ol <li <pre <blockquote wrapper page".split())))}
+WORD_BINS, MEASURES = 128, 4
+INPUTS = len(PATH_WORDS) + WORD_BINS + MEASURES
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
@@ -104,20 +121,22 @@ def blocks(page: str | None) -> list[Block]:
 
 
 @lru_cache(maxsize=65_536)
-def _bin(word: str, bins: int) -> int:
-    return zlib.crc32(word.encode()) % bins
+def _bin(word: str) -> int:
+    return zlib.crc32(word.encode()) % WORD_BINS
 
 
 def vectors(page_blocks: list[Block]) -> np.ndarray:
     x = np.zeros((len(page_blocks), INPUTS), np.float32)
     for row, b in zip(x, page_blocks):
         for w in b.path:
-            row[_bin(w, PATH_BINS)] = 1
-        words = b.text[:400].lower().split()[:40]
-        for w in words:
-            row[PATH_BINS + _bin(w, WORD_BINS)] += 1 / len(words)
+            if w in PATH_WORDS:
+                row[PATH_WORDS[w]] = 1
+        words = b.text.lower().split()
+        # A few words, however often repeated, say little about a block's kind.
+        different = set(words)
+        row[len(PATH_WORDS):-MEASURES] = np.bincount([_bin(w) for w in different], minlength=WORD_BINS) / (len(different) + 10)
         n = len(b.text)
-        row[-MEASURES:] = (np.log1p(n) / 6, b.linked / n if b.linked < n else 1, sum(map(b.text[:400].count, ".,;")) / 20, b.path[-1:] == ("<li",))
+        row[-MEASURES:] = (np.log1p(n) / 6, b.linked / n if b.linked < n else 1, sum(map(b.text.count, ".,;")) / (len(words) + 10), b.path[-1:] == ("<li",))
     return x
 
 
@@ -210,26 +229,34 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-# Usual containers: of an article's text, and of what surrounds or interrupts it.
-ARTICLE_BOXES = (
-    "<article", "<main", "<div article", "<div content", "<div post", "<div entry", "<div story", "<section article body",
-    "<div main content", "<div post body", "<div page content", "<section", "<div")
-OTHER_BOXES = (
-    "<nav", "<header", "<footer", "<aside", "<form", "<div ad", "<div ads", "<div advert", "<div advertisement", "<div banner",
-    "<div sponsored", "<div promo", "<div sidebar", "<div menu", "<ul menu", "<div nav", "<div navigation", "<div breadcrumbs",
-    "<div header", "<div footer", "<div cookie notice", "<div cookies", "<div notice", "<div consent", "<div alert", "<div popup",
-    "<div modal", "<div newsletter", "<div subscribe", "<div login", "<div search", "<div share", "<div social", "<div related",
-    "<div recommended", "<div tags", "<div widget", "<div copyright", "<div legal", "<div disclaimer")
-COMMENT_BOXES = ("<section comments", "<div comments", "<div comment", "<ol comment list", "<div discussion", "<div replies", "<div responses")
+KINDS = ("article", "other", "comments")
+
+
+def kind_of(path: tuple[str, ...]) -> str | None:
+    """What a block's innermost telling container holds, or None where no container tells."""
+    for w in reversed(path):
+        for kind, boxes in zip(KINDS, _TELLING):
+            if w in boxes:
+                return kind
+    return None
+
+
+def _telling() -> list[set[str]]:
+    """Per kind, the names that only its containers have."""
+    names = [{w for box in boxes for w in box.split()} for boxes in (ARTICLE_BOXES, OTHER_BOXES, COMMENT_BOXES)]
+    return [own - set().union(*(o for o in names if o is not own)) - {"<section"} for own in names]
+
+
+_TELLING = _telling()
 
 
-def lesson(rng: np.random.Generator, words: list[str]) -> tuple[list[Block], list[int]]:
-    """A random page layout and which of its blocks belong to the article."""
+def lesson(rng: np.random.Generator, words: dict[str, list[str]]) -> tuple[list[Block], list[int]]:
+    """A random page layout, filled with the words of each kind, and which of its blocks belong to the article."""
     found: list[Block] = []
     labels: list[int] = []
 
-    def say(low: int, high: int) -> str:
-        picked = [words[k] for k in rng.integers(0, len(words), rng.integers(low, high))]
+    def say(low: int, high: int, kind: str = "article") -> str:
+        picked = [words[kind][k] for k in rng.integers(0, len(words[kind]), rng.integers(low, high))]
         return " ".join(w + "." * (rng.random() < 0.08) + "," * (rng.random() < 0.08) for w in picked)
 
     def put(path: tuple[str, ...], text: str, label: int, linked: bool = False):
@@ -237,14 +264,15 @@ def lesson(rng: np.random.Generator, words: list[str]) -> tuple[list[Block], lis
         labels.append(label)
 
     def other(around: tuple[str, ...]):
-        box = (*around, *OTHER_BOXES[rng.integers(len(OTHER_BOXES))].split())
+        # Some containers have names that tell nothing.
+        box = (*around, *(("<div",) if rng.random() < 0.1 else OTHER_BOXES[rng.integers(len(OTHER_BOXES))].split()))
         if rng.random() < 0.4:
             for _ in range(rng.integers(1, 9)):
-                put((*box, "<ul", "<li"), say(1, 4), 0, linked=rng.random() < 0.9)
+                put((*box, "<ul", "<li"), say(1, 4, "other"), 0, linked=rng.random() < 0.9)
         else:
             for _ in range(rng.integers(1, 3)):
                 inner = (("<p",), ("<div",), (), ("<h3",))[rng.integers(4)]
-                put((*box, *inner), say(1, 40), 0, linked=rng.random() < 0.15)
+                put((*box, *inner), say(1, 40, "other"), 0, linked=rng.random() < 0.15)
 
     root = ("<html", "<body", *((), (), ("<div", "wrapper"), ("<div", "page"))[rng.integers(4)])
     for _ in range(rng.integers(0, 4)):
@@ -267,23 +295,29 @@ def lesson(rng: np.random.Generator, words: list[str]) -> tuple[list[Block], lis
         place = (box, root)[rng.integers(2)]
         comments = (*place, *COMMENT_BOXES[rng.integers(len(COMMENT_BOXES))].split())
         for _ in range(rng.integers(1, 7)):
-            put((*comments, *(("<p",), ("<div",), ("<li", "<p"), ("<article", "<p"))[rng.integers(4)]), say(1, 60), 0)
+            put((*comments, *(("<p",), ("<div",), ("<li", "<p"), ("<article", "<p"))[rng.integers(4)]), say(1, 60, "comments"), 0)
     for _ in range(rng.integers(0, 4)):
         other(root)
     return found, labels
 
 
 def train_labeller(pages: DataFrame, rows: int = SAMPLE_PAGES) -> Labeller:
-    """Train on random layouts filled with words of at most ``rows`` pages."""
+    """Train on random layouts filled with words of at most ``rows`` pages, each kind of block with its own."""
     sample = pages.select("html").where("html <> ''").orderBy(F.xxhash64("html"), "html").limit(rows)
 
     def texts(batches):
         for b in batches:
             for page in b.column(0).to_pylist():
-                words = list(dict.fromkeys(w for x in blocks(page) for w in x.text.split()))[:SAMPLE_WORDS]
-                yield pa.RecordBatch.from_pydict({"words": pa.array([words], pa.list_(pa.string()))})
-    found = sample.mapInArrow(texts, "words array<string>").collect()
-    words = sorted({w for r in found for w in r[0]}) or ["text"]
+                words: dict[str, list[str]] = {kind: [] for kind in KINDS}
+                for x in blocks(page):
+                    if kind := kind_of(x.path):
+                        words[kind] += x.text.split()
+                yield pa.RecordBatch.from_pydict({k: pa.array([w[:SAMPLE_WORDS]], pa.list_(pa.string())) for k, w in words.items()})
+    found = sample.mapInArrow(texts, ", ".join(f"{kind} array<string>" for kind in KINDS)).collect()
+    words = {kind: sorted(w for r in found for w in r[kind]) for kind in KINDS}
+    # A kind that the sample lacks borrows the words of all.
+    every = sorted(w for some in words.values() for w in some) or ["text"]
+    words = {kind: some or every for kind, some in words.items()}
     rng = np.random.default_rng(3)
     lessons = [(vectors(b), np.array(y, np.float32)) for b, y in (lesson(rng, words) for _ in range(LESSONS)) if b]
     model = Labeller()

@@ -93,6 +93,31 @@ def test_licenses(spark):
     assert got == {1: "MIT", 2: None, 3: None, 4: "Apache-2.0", 5: "GPL-3.0", 6: None}
 
 
+def test_block_vectors_use_whole_texts_and_keep_names_apart():
+    def vector(name, text="some words"):
+        return main_text.vectors([main_text.Block(("<div", name), text, 0)])[0]
+    for name, other in (("text", "social"), ("news", "widget"), ("intro", "ads")):
+        assert (vector(name) != vector(other)).any(), (name, other)
+    assert (vector("post", "word " * 500 + "end") != vector("post", "word " * 500 + "cookies")).any()
+
+
+def test_main_text_in_unknown_layouts(spark):
+    # Made-up pages: stories and what surrounds them use different words.
+    rng = np.random.default_rng(4)
+    story, around = ("river stone walked evening village carried the old garden, bread. window quiet".split(),
+                     "subscribe cookies login share follow newsletter accept offer click account menu sale".split())
+
+    def say(words, n):
+        return " ".join(rng.choice(words, n))
+    known = [(i, "u", f"<body><nav>{say(around, 9)}</nav><article><p>{say(story, 60)}</article><footer>{say(around, 20)}</footer>") for i in range(60)]
+    model = main_text.train_labeller(spark.createDataFrame(known, "page_id long, url string, html string"))
+    for name in ("text", "news", "intro", "prose", "copy-block", "zone7"):
+        told = [say(story, n) for n in (30, 80, 45)]
+        page = (f"<body><div class=topbar><p>{say(around, 12)}</p></div><div class='{name}'>" + "".join(f"<p>{t}</p>" for t in told)
+                + f"</div><div class=teaserbox><p>{say(around, 15)}</p></div>")
+        assert main_text.main_texts([page], model) == ["\n\n".join(told)], name
+
+
 def test_license_names_and_versions_must_match():
     scan = licenses.Notices(*licenses.templates()).scan
 
