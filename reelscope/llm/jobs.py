@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.llm import (
-    fingerprints, licenses, main_text, mixing, overlap_join, packing, quality, token_files, top_k, toxicity,
+    fingerprints, licenses, main_text, mixing, overlap_join, packing, quality, repeats, token_files, top_k, toxicity,
+    vector_codes,
 )
 
 
@@ -74,3 +76,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """What the written token files hold for every document."""
     return token_files.token_files_round_trip(spark, _table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four one-byte codes for every embedding, with their errors."""
+    return vector_codes.vector_code_report(_table(spark, folder, "embeddings"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that appeared earlier."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
