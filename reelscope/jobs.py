@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.filters import Filters, ScalarArgs, date_range, scalar_predicate
-from reelscope.operators import approx, audit, cleaning, dashboard, derived, entities, export, forecast, identity
-from reelscope.operators import reports, scoring, stats
+from reelscope.operators import approx, audit, cleaning, daily_views, dashboard, derived, entities, export, forecast
+from reelscope.operators import identity, outlier_history as outliers, remakes, reports, scoring, stats
 from reelscope.operators.context import Derived
 from reelscope.operators.dashboard import Active
 from reelscope.operators.sql_functions import register_winner_stats
@@ -346,6 +346,12 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def import_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What :func:`upsert_snapshots` would change in the stored snapshots."""
+    return imports.preview_catch_up(*(
+        read_table(spark, data_dir, name) for name in ("snapshots", "workbook_rows", "json_batches", "sheet_rows")))
+
+
 def insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = imports.prepare_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
     return inserted_defaults(read_table(spark, data_dir, "snapshots"), prepared.payload, imports.run_timestamp())
@@ -436,6 +442,19 @@ def post_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.post_growth_curve(derived.views_timeline(read_table(spark, data_dir, "snapshots")))
 
 
+def daily_views_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_views.daily_views_filled(read_table(spark, data_dir, "snapshots"))
+
+
+def outlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.outlier_history(read_table(spark, data_dir, "snapshots"))
+
+
+def remake_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _derived(spark, data_dir, False, False)
+    return remakes.remake_performance(d.latest, d.medians)
+
+
 def account_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.account_clusters(read_table(spark, data_dir, "snapshots"))
 
