@@ -37,7 +37,6 @@ def _plain(tokenizer, text):
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer_dir, name):
     path = os.path.join(tokenizer_dir, name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     got = TextEncoder(path).encode(TEXTS)
     assert [g + b"\x02\0\0\0" for g in got] == [_plain(plain, t) for t in TEXTS]
 
@@ -46,7 +45,6 @@ def test_packing_holds_every_id_once(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     rows = packing.pack_documents(_docs(spark), path, capacity=64).toPandas()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for i, text in enumerate(TEXTS[1:], 1):
         ids, parts = _plain(plain, text), rows[rows.doc_id == i].sort_values("piece")
         assert parts.start.tolist() == (parts.length.cumsum() - parts.length).tolist() and parts.length.sum() * 4 == len(ids)
@@ -99,7 +97,6 @@ def test_token_files_round_trip(spark, tokenizer_dir, scratch_dir, monkeypatch):
     rows = token_files.read_token_files(shards).toPandas().sort_values("start")
     assert rows.start.tolist() == (rows.n_tokens.cumsum() - rows.n_tokens).tolist() and len(rows) == len(TEXTS) + 2
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     assert rows.ids_crc32.tolist() == [zlib.crc32(_plain(plain, t)) for t in ["no id", TEXTS[0], *TEXTS]]
     where = next(r for r in shards.collect() if r.first_id is not None and r.first_id <= 9 <= r.last_id)
     assert token_files.TokenShard(where.path).get(9).tobytes() == _plain(plain, TEXTS[9])
