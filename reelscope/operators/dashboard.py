@@ -135,9 +135,12 @@ def filter_options(d: Derived) -> DataFrame:
 
 def kpi_period_change(d: Derived, date_from: dt.date | None = None, date_to: dt.date | None = None) -> DataFrame:
     """Posts, winners, winner rate and total views for a publish-date period and
-    the equally long prior period, with the percentage change."""
+    the equally long prior period, with the percentage change.
+
+    The period ends on the newest scrape date unless given; without any, today.
+    """
     if date_to is None:
-        date_to = d.snapshots.agg(F.max("scrape_date")).first()[0]
+        date_to = d.snapshots.agg(F.max("scrape_date")).first()[0] or dt.date.today()
     if date_from is None:
         date_from = date_to - dt.timedelta(days=KPI_DAYS)
     days = (date_to - date_from).days + 1

@@ -65,13 +65,16 @@ def winner_forecast(
     """p_winner for posts published in [score_from, score_to] that have an early snapshot.
 
     The model is fitted only on posts published before ``train_before``, with
-    features and labels from snapshots dated before ``score_from``.
+    features and labels from snapshots dated before ``score_from``.  Without any
+    such post ``p_winner`` is null.
     """
     known = snapshots.where(F.col("scrape_date") < F.lit(score_from))
     # A post whose latest views are unknown has no label.  The small table serves every fitting step.
     train = early_features(known, post_latest(known)).where(
         (F.col("post_timestamp") < F.lit(train_before)) & F.col("label").isNotNull()).persist()
     score = early_features(snapshots, latest).where(F.col("post_timestamp").between(F.lit(score_from), F.lit(score_to)))
+    if train.isEmpty():
+        return score.select("post_id", F.lit(None).cast("double").alias("p_winner"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,37 @@ def write_latest(store: TableStore, latest: DataFrame, keep: dict | None = None)
     return store.write_by_date("post_latest", latest, publish_month(), keep=keep)
 
 
+def rewrite_latest(store: TableStore, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> str:
+    """Pass the stored latest-post rows of the publish months in ``touched`` (rows with a ``post_timestamp``)
+    through ``change``; other months are listed unchanged.  Returns the new, uncommitted version."""
+    stored = store.read("post_latest")
+    if not store.is_by_date("post_latest"):
+        return write_latest(store, change(stored))
+    months = {r[0] for r in touched.select(publish_month()).distinct().collect()}
+    manifest = store.manifest("post_latest")
+    dirs = [manifest[m] for m in months if m in manifest]
+    read = store.spark.read.schema(stored.schema)
+    base = read.parquet(*dirs) if dirs else store.spark.createDataFrame([], stored.schema)
+    return write_latest(store, change(base), {m: p for m, p in manifest.items() if m not in months})
+
+
+def mark_latest(store: TableStore, posts: DataFrame) -> str:
+    """The stored latest-post rows with ``transferred`` set for ``posts`` (uncommitted).
+
+    Nothing else in the derived tables depends on that flag, so an export
+    rewrites only the publish months of the posts it sent.
+    """
+    sent = posts.select("post_id").where(F.col("post_id").isNotNull()).distinct()
+    hits = store.read("post_latest").join(sent, "post_id", "left_semi")
+
+    def change(rows: DataFrame) -> DataFrame:
+        marked = rows.join(sent.withColumn("_sent", F.lit(True)), "post_id", "left")
+        flag = F.coalesce("_sent", "transferred")
+        return marked.withColumn("transferred", flag).select(*rows.columns)
+
+    return rewrite_latest(store, hits, change)
+
+
 def refresh_derived(store: TableStore, rows: DataFrame | None = None, **also_commit: str | None) -> DataFrame:
     """Write post_latest, then the medians from the *written* post_latest, then
     the current attributes and tags, and commit all four in one log entry.

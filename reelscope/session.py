@@ -32,8 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir`` or the context's checkpoint
-    directory.  Only when neither is set (a local session) does the library
-    fall back to a folder under the SQL warehouse and register it.
+    directory.  Only a local session may leave both unset; the library then
+    registers a folder under the SQL warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = f"{warehouse.rstrip('/')}/_reelscope_checkpoints"
     spark.sparkContext.setCheckpointDir(root)

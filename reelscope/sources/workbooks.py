@@ -1,9 +1,12 @@
 """Read a folder of .xlsx workbooks: one row of cell texts per data row of the
 first sheet.
 
-Files are loaded with the ``binaryFile`` source and parsed inside executor
-tasks with ``mapInPandas``, one workbook per task (a zip archive cannot be
-split), streaming the sheet XML so memory stays bounded by one output batch.
+Files are loaded with the ``binaryFile`` source and parsed in the tasks that
+load them, so no content is shuffled.  The source deals files out by size: a
+workbook as large as ``spark.sql.files.maxPartitionBytes`` has a task of its own
+(a zip archive cannot be split), and smaller ones share one up to that size.
+The sheet is read as a stream that forgets each row, so memory is bounded by the
+file, its shared strings and one output batch, however many rows it has.
 Cached cell values are read: shared and inline strings, numbers, booleans,
 formula results and date serials (rendered ``yyyy-mm-dd hh:mm:ss``).  Row 1
 is the header; data rows start at row 2.  Missing cells inside a row read as
@@ -17,11 +20,11 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_SCHEMA = "workbook string, row_no long, cells array<string>"
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -56,11 +59,24 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
+def _elements(xml: IO[bytes], name: str) -> Iterator[ET.Element]:
+    """Every ``name`` element in turn; each is dropped from the tree once the next one is asked for."""
+    open_elements: list[ET.Element] = []
+    for event, el in ET.iterparse(xml, events=("start", "end")):
+        if event == "start":
+            open_elements.append(el)
+            continue
+        open_elements.pop()
+        if el.tag == f"{_M}{name}":
+            yield el
+            open_elements[-1].clear()
+
+
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return [_unescape(_text(si)) for si in root.findall("m:si", _NS)]
+    with zf.open("xl/sharedStrings.xml") as xml:
+        return [_unescape(_text(si)) for si in _elements(xml, "si")]
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -125,9 +141,7 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[str, int, list[s
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared, dates = _shared_strings(zf), _date_styles(zf)
         with zf.open(_first_sheet(zf)) as sheet:
-            for _, el in ET.iterparse(sheet, events=("end",)):
-                if el.tag != f"{_M}row":
-                    continue
+            for el in _elements(sheet, "row"):
                 row_no = int(el.get("r"))
                 if row_no >= 2:
                     cells: dict[int, str] = {}
@@ -137,7 +151,6 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[str, int, list[s
                     if cells:
                         width = max(cells) + 1
                         yield name, row_no, [cells.get(i, "") for i in range(width)]
-                el.clear()
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,7 +170,4 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Every data row of the first sheet of every workbook in ``folder``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    # One file per partition: workbooks are parsed whole, so spread them out.
-    n = max(1, files.select(F.count(F.lit(1))).first()[0])
-    files = files.select("path", "content").repartition(n, "path")
-    return files.mapInPandas(_parse_files, OUTPUT_SCHEMA)
+    return files.select("path", "content").mapInPandas(_parse_files, OUTPUT_SCHEMA)

@@ -26,7 +26,7 @@ def _lookups(spark):
             spark.createDataFrame([("v1", "art")], "id string, vertical string"))
 
 
-@pytest.mark.parametrize("step", ["export_records", "mark_in_store", "refresh_derived"])
+@pytest.mark.parametrize("step", ["export_records", "mark_in_store", "mark_latest"])
 def test_export_resumes_after_a_stop_at_any_step(spark, scratch_dir, monkeypatch, step):
     store = _golden_store(spark, f"{scratch_dir}/store")
 

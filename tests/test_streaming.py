@@ -142,3 +142,22 @@ def test_incremental_refresh_handles_deletes(spark, scratch_dir):
         assert rows_of(store.read(name).select(*full.columns).collect()) == rows_of(full.collect()), name
     medians = derived.account_median(derived.post_latest(after))
     assert rows_of(store.read("account_median").collect()) == rows_of(medians.collect())
+
+
+def test_an_export_changes_only_the_months_it_sent_from(spark, scratch_dir):
+    from reelscope.plans.exports import export_run
+    from tests.fixtures import golden_snapshots
+
+    moved = F.when(F.col("post_id") == "p6", F.lit("2026-01-15").cast("date")).otherwise(F.col("post_timestamp"))
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    store.commit(snapshots=store.write("snapshots", golden_snapshots(spark).withColumn("post_timestamp", moved)))
+    refresh_derived(store)
+    before, medians = store.manifest("post_latest"), store.path("account_median")
+    models = spark.createDataFrame([], "id string, alias string")
+    sent = export_run(store, models, spark.createDataFrame([], "id string, vertical string"), "r1")
+    assert sorted(r.post_id for r in sent.collect()) == ["p4"]
+    after = store.manifest("post_latest")
+    assert after["2026-01"] == before["2026-01"] and after["2026-02"] != before["2026-02"]
+    assert store.path("account_median") == medians
+    full = derived.post_latest(store.read("snapshots"))
+    assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
