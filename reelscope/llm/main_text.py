@@ -49,9 +49,13 @@ PATH_WORDS = {w: k for k, w in enumerate(sorted(
 WORD_BINS, MEASURES = 128, 4
 INPUTS = len(PATH_WORDS) + WORD_BINS + MEASURES
 
+# Quotes delimit values only after an equals sign.  No part gives back what it took, and markup that never ends runs
+# to the end of the page, so broken pages take no longer than others.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?:>(?:(?<=/>)|.*?(?:</svg\s*>|\Z))|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that do not interrupt a line of text.
@@ -61,6 +65,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base col embed hr input link meta param source track".split())
 # Opening one of these ends an open one of the same name.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+# Elements nested deeper than this count as parts of the one around them.
+DEEPEST = 512
 
 
 @dataclass
@@ -70,17 +76,46 @@ class Block:
     linked: int
 
 
+@dataclass(eq=False)
+class Element:
+    tag: str
+    names: tuple[str, ...]
+    size: int = 0  # characters of text inside
+    titled: bool = False  # whether a main heading is inside
+
+
+def _path(around: list[Element], size: int, titled: bool) -> tuple[str, ...]:
+    """Element names, classes and ids around a block.
+
+    An element around most of the page's text, its main heading included, says
+    nothing about a single block: its classes describe the whole page ("has a
+    sidebar", "comments are open"), and so does a form that wraps a page.
+    """
+    words: list[str] = []
+    for e in around:
+        broad = e.tag in ("html", "body") or (e.titled and 2 * e.size > size if titled else 10 * e.size > 9 * size)
+        if not broad:
+            words += (f"<{e.tag}", *e.names)
+        elif e.tag != "form":
+            words += (f"<{e.tag}", *(n for n in e.names if n in _ARTICLE_NAMES))
+    return tuple(words)
+
+
 def blocks(page: str | None) -> list[Block]:
     """The non-empty text blocks of a page's body in order; markup in any state of repair is accepted."""
-    out: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    found: list[tuple[list[Element], str, int]] = []
+    around: list[Element] = []
     parts: list[str] = []
     state = {"link": 0, "linked": 0}
 
     def end_block():
         text = " ".join("".join(parts).split())
-        if text and not any(tag in ("head", "title") for tag, _ in open_tags):
-            out.append(Block(tuple(w for _, words in open_tags for w in words), text, state["linked"]))
+        if text and not any(e.tag in ("head", "title") for e in around):
+            found.append((around.copy(), text, state["linked"]))
+            title = around and around[-1].tag == "h1"
+            for e in around:
+                e.size += len(text)
+                e.titled |= title
         parts.clear()
         state["linked"] = 0
 
@@ -104,20 +139,21 @@ def blocks(page: str | None) -> list[Block]:
         end_block()
         if tag in EMPTY:
             continue
-        names = [t for t, _ in open_tags]
         if m[2]:
-            if tag in names:
-                del open_tags[len(names) - 1 - names[::-1].index(tag):]
+            last = next((k for k in range(len(around) - 1, -1, -1) if around[k].tag == tag), None)
+            if last is not None:
+                del around[last:]
             continue
-        if tag == "body" and "head" in names:
-            open_tags.clear()
-        elif tag in SELF_ENDING and names and names[-1] == tag:
-            open_tags.pop()
-        named = [w.lower() for g in _NAMES.findall(m[4]) for w in _NAME_WORD.findall("".join(g))]
-        open_tags.append((tag, (f"<{tag}", *named)))
+        if tag == "body" and any(e.tag == "head" for e in around):
+            around.clear()
+        elif tag in SELF_ENDING and around and around[-1].tag == tag:
+            around.pop()
+        if len(around) < DEEPEST:
+            around.append(Element(tag, tuple(w.lower() for g in _NAMES.findall(m[4]) for w in _NAME_WORD.findall("".join(g)))))
     take(page[at:])
     end_block()
-    return out
+    size, titled = sum(len(text) for _, text, _ in found), any(e.titled for elements, _, _ in found for e in elements[:1])
+    return [Block(_path(elements, size, titled), text, linked) for elements, text, linked in found]
 
 
 @lru_cache(maxsize=65_536)
@@ -248,6 +284,7 @@ def _telling() -> list[set[str]]:
 
 
 _TELLING = _telling()
+_ARTICLE_NAMES = _TELLING[0] | {"wrapper", "page"}
 
 
 def lesson(rng: np.random.Generator, words: dict[str, list[str]]) -> tuple[list[Block], list[int]]:

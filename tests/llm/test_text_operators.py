@@ -2,7 +2,10 @@
 
 from importlib.resources import files
 
+import time
+
 import numpy as np
+import pytest
 
 from reelscope.llm import licenses, main_text, quality, toxicity
 
@@ -146,3 +149,36 @@ def test_full_license_texts_are_told_apart():
 def test_alignment_is_rising():
     assert licenses.align("a x b y c".split(), "a b c".split()) == [(0, 0), (2, 1), (4, 2)]
     assert licenses.align("c b a".split(), "a b c".split()) in ([(0, 2)], [(1, 1)], [(2, 0)])
+
+
+STORY = ["The river rose in the night, and by morning it had reached the old mill.", "Nobody in the village had seen it so high before.",
+         "They carried what they could up the hill and waited for the rain to end."]
+
+
+def _made_up_page(before: str = "", body: str = "<body>", article: str = "<article>", form: bool = False) -> str:
+    """A made-up page with a menu, an article and a footer."""
+    told = "<h1>The flood</h1>" + "".join(f"<p>{t}</p>" for t in STORY)
+    inside = (f"{before}<header>My site</header><nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
+              f"{article}{told}</article><aside class=sidebar><p>Most read</p></aside><footer>Copyright us</footer>")
+    return f"<html>{body}{f'<form id=aspnetForm action=/>{inside}</form>' if form else inside}"
+
+
+@pytest.fixture(scope="module")
+def page_labeller(spark, sf_medium):
+    return main_text.train_labeller(spark.read.parquet(f"{sf_medium}/pages.parquet"))
+
+
+@pytest.mark.parametrize("page", [
+    _made_up_page(), _made_up_page("<svg-icon name=menu></svg-icon>"), _made_up_page("<svg/><svg width='1' />"),
+    _made_up_page("<svg><text>Logo</text></svg>"), _made_up_page(body='<body class="header-fixed sidebar-right">'),
+    _made_up_page(article='<article class="post share-enabled tag-news comments-open">'), _made_up_page(form=True),
+    _made_up_page('<img alt="a > b"><p title=">">')])
+def test_article_is_whole_whatever_wraps_it(page_labeller, page):
+    assert main_text.main_texts([page], page_labeller) == ["\n\n".join(["The flood", *STORY])]
+
+
+@pytest.mark.parametrize("broken", ['<a "', "<a x='", "<!", "<div>", "<svg ", "<p class=\"", "</", "<"])
+def test_broken_markup_takes_time_in_proportion(broken):
+    begun = time.process_time()
+    main_text.blocks(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - begun < 30
