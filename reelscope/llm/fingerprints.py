@@ -91,7 +91,7 @@ def with_ranges(docs: DataFrame) -> DataFrame:
     ends = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     low, high, rows = ends[0] or 0, ends[1] or 0, ends[2]
     width = max(1, -(-(high - low + 1) // max(1, min(MOST_RANGES, rows // 100))))
-    ranged = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)))
+    ranged = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id").cast("double") - float(low)) / float(width)), F.lit(-1)))
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("_first"))
     # At most MOST_RANGES + 1 rows, so the window and the broadcast are bounded.
     along = Window.orderBy("range")

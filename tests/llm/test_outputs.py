@@ -160,3 +160,11 @@ def test_search_equals_all_scores(spark):
         best = [j for j in np.lexsort((np.arange(300), -scores)) if j != q][:20]
         expected += [(q, k + 1, j, scores[j]) for k, j in enumerate(best)]
     assert sorted(map(tuple, got)) == expected
+
+
+def test_fingerprints_of_ids_far_apart(spark):
+    rows = [(-2**63, "one two three four five"), (2**63 - 1, "six seven eight nine ten"), (0, "one two three four five")]
+    found = fingerprints.fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [-2**63, 0, 2**63 - 1]
+    edited = {r.doc_id: r.edited_sha256 for r in found}
+    assert edited[0] == hashlib.sha256(b"one two three foursix s").hexdigest()
