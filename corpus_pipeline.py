@@ -8,6 +8,7 @@ repeats an earlier stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,23 @@ from reelscope.llm.tables import store
 from reelscope.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def accepted(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], rule: str) -> DataFrame:
+    """The rows whose verdict, in columns that ``judge`` adds, meets ``rule``; own columns may have any names."""
+    apart = {c: f"_own_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    judged = judge(docs.withColumnsRenamed(apart)).where(rule)
+    return judged.select(*[F.col(apart.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely poor than not; empty ones go too."""
     model = train_grades(docs, usefulness(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return grade_texts(docs, model).where("pass_chance >= 0.5").select(*docs.columns)
+    return accepted(docs, lambda d: grade_texts(d, model), "pass_chance >= 0.5")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents whose toxicity score reaches the threshold; empty ones stay."""
     lexicon = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, lexicon).where("predicted = 0").select(*docs.columns)
+    return accepted(docs, lambda d: score_toxicity(d, lexicon), "predicted = 0")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pieces of all copies and their places in sequences of 1,024 tokens, numbered along the training order."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order="training_position")
 
 
