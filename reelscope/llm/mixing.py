@@ -3,7 +3,8 @@
 Every source gets a share of a word budget by its weight, at most a multiple of
 its own size; what exceeds that is shared again among the others.  A source
 gives whole copies of its documents, and one more copy of those first in a fixed
-random order until its target is met.
+random order.  Where the next ones no longer fit, later ones of fitting lengths
+fill the rest, so a long document does not keep a source from its target.
 
 Each source also has a schedule, a weight that changes linearly over training
 time.  Its integral is the part of the source used by a given time; inverting it
@@ -33,13 +34,40 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def fill_lengths(rest: Column, lengths: Column) -> Column:
+    """How many documents of which length fill ``rest`` words: an array of (size, n).
+
+    ``lengths`` holds (size, n) structs by falling size.  The longest that fit go
+    first.  Going over by one document ends the filling where that comes closer.
+    """
+    kind = "array<struct<size: bigint, n: bigint>>"
+    none = F.array().cast(kind)
+    start = F.struct(rest.alias("rest"), none.alias("picked"), rest.alias("miss"), none.alias("best"))
+
+    def pick(size: Column, n: Column) -> Column:
+        return F.array(F.struct(size.alias("size"), n.alias("n")))
+
+    def step(state: Column, length: Column) -> Column:
+        size = length["size"]
+        n = F.least(length["n"], F.floor(state["rest"] / size))
+        picked = F.when(n > 0, F.concat(state["picked"], pick(size, n))).otherwise(state["picked"])
+        over = (n + 1) * size - state["rest"]
+        closer = (n < length["n"]) & (over < state["miss"])
+        return F.struct(
+            (state["rest"] - n * size).alias("rest"), picked.alias("picked"), F.when(closer, over).otherwise(state["miss"]).alias("miss"),
+            F.when(closer, F.concat(state["picked"], pick(size, n + 1))).otherwise(state["best"]).alias("best"))
+    return F.aggregate(lengths, start, step, lambda s: F.when(s["miss"] < s["rest"], s["best"]).otherwise(s["picked"]))
+
+
 def source_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
     """One row per source and part of (source, part, size).
 
-    The source's turn, size and target, the copies taken of the part's documents,
-    and the words of the source in earlier parts (``ahead``).
+    The source's turn, size and target, the copies taken of all the part's
+    documents, one more copy of how many documents by length (``fill``), and the
+    words of the source in earlier parts (``ahead``).
     """
-    parts = store(sized.groupBy("source", "part").agg(F.sum("size").alias("words")), "mix-parts")
+    lengths = store(sized.groupBy("source", "part", "size").agg(F.count("*").alias("n")), "mix-lengths")
+    parts = lengths.groupBy("source", "part").agg(F.sum(F.col("size") * F.col("n")).alias("words"))
     # The windows without partitions below run over one row per source.
     sources = parts.groupBy("source").agg(F.sum("words").alias("source_size")).withColumn(
         "turn", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
@@ -60,10 +88,26 @@ def source_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: fl
 
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ordered = parts.withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumnRenamed("source", "_source")
-    # A part is in when most of it lies below the quota.
-    one_more = (F.col("ahead") + F.col("words") / 2 < F.col("quota")).cast("int")
-    return ordered.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "source", "part", "turn", "source_size", "target", (F.col("copies") + one_more).alias("copies"), "ahead")
+    fits = F.col("ahead") + F.col("words") <= F.col("quota")
+    planned = store(ordered.join(sources, F.col("source").eqNullSafe(F.col("_source"))).select(
+        "source", "part", "turn", "source_size", "target", (F.col("copies") + fits.cast("int")).alias("copies"), "ahead",
+        F.when(~fits, F.col("quota") - F.col("ahead")).alias("rest")), "mix-parts")
+
+    # The first part that does not fit leaves the rest to fill, from its own documents and later ones.
+    open_parts = planned.where("rest is not null").select("turn", F.col("source").alias("_source"), F.col("part").alias("_part"), "rest")
+    spare = lengths.where("size > 0").join(
+        open_parts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part"))).select("turn", "part", "size", "n", "rest")
+    rests = open_parts.groupBy("turn").agg(F.max("rest").alias("rest"))
+    # One entry per different length, far fewer than documents.
+    by_length = spare.groupBy("turn", "size").agg(F.sum("n").alias("n")).join(rests, "turn").where("size < 2 * rest")
+    chosen = by_length.groupBy("turn").agg(
+        F.max("rest").alias("rest"), F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("lengths")
+    ).select("turn", F.inline(fill_lengths(F.col("rest"), F.col("lengths")))).withColumnRenamed("n", "wanted")
+    before = F.coalesce(F.sum("n").over(
+        Window.partitionBy("turn", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    given = spare.join(chosen, ["turn", "size"]).withColumn("n", F.least("n", F.col("wanted") - before)).where("n > 0")
+    fill = given.groupBy("turn", "part").agg(F.map_from_entries(F.collect_list(F.struct("size", "n"))).alias("fill"))
+    return planned.drop("rest").join(fill, ["turn", "part"], "left")
 
 
 def planned_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET) -> DataFrame:
@@ -78,11 +122,14 @@ def planned_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
     sized = ready.select("source", F.col("_part").alias("part"), F.col("_size").alias("size"))
     plan = store(source_plan(sized, weights, budget), "mix-plan").select(
         F.col("source").alias("_source"), F.col("part").alias("_plan_part"), F.col("turn").alias("_turn"),
-        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("copies").alias("_copies"), F.col("ahead").alias("_ahead"))
+        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("copies").alias("_copies"), F.col("ahead").alias("_ahead"), F.col("fill").alias("_fill"))
     joined = ready.join(plan, ready["source"].eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_plan_part")))
     earlier = Window.partitionBy("_turn", "_part").orderBy("_order", "doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("_ahead") + F.coalesce(F.sum("_size").over(earlier), F.lit(0))
-    return joined.withColumn("_before", before).drop("_source", "_part", "_plan_part", "_ahead")
+    alike = F.row_number().over(Window.partitionBy("_turn", "_part", "_size").orderBy("_order", "doc_id"))
+    one_more = F.coalesce(alike <= F.try_element_at("_fill", "_size"), F.lit(False)).cast("int")
+    return joined.withColumn("_before", before).withColumn("_copies", F.col("_copies") + one_more).drop(
+        "_source", "_part", "_plan_part", "_ahead", "_fill")
 
 
 def due_time(copy: Column, schedules: Sequence[tuple[float, float]] = SCHEDULES) -> Column:

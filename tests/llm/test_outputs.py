@@ -136,6 +136,16 @@ def test_mixture_meets_targets(spark):
     assert mixing.training_order(docs).count() == planned
 
 
+def test_short_documents_make_up_for_long_ones(spark):
+    sizes = [("a", 5_000)] * 9 + [("a", 10)] * 2_000 + [("b", 3_000)] * 9 + [("c", 40_000)] * 3 + [("c", 7)] * 900 + [("d", 90_000)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    rows = mixing.mixture(docs, weights=(1.0, 3.0, 4.0, 2.0), budget=0.9).toPandas()
+    assert len(rows) == len(sizes) and (rows.taken <= 2 * rows["size"]).all()
+    for source, part in rows.groupby(rows.doc_id.map(lambda i: sizes[i][0])):
+        shortest = part["size"].min()
+        assert abs(part.taken.sum() - part.target.iloc[0]) <= shortest / 2, source
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts = ["", "alpha beta gamma delta " * 3, None, "alpha beta gamma delta " * 3, "one two three four five six seven eight"]
     docs = spark.createDataFrame([(10 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
