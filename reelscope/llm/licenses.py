@@ -70,7 +70,7 @@ NAMES = {
 }
 # How a work says which license it is under; the name follows.
 LEADS = tuple(f"{verb} under" for verb in "licensed released distributed available published provided covered".split()) + (
-    "under the terms of", "subject to the terms of", "governed by")
+    "under the terms of", "subject to the terms of", "governed by", "License:")
 # Longer notices: identifier, wording, and what of it must be there word by word.
 WORDINGS = tuple(
     (spdx, f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
@@ -96,12 +96,14 @@ LOOSE = frozenset("the version v".split())
 REACH = 8
 # Words that may come between the lead and a name, besides other names before an "or".
 JOINS = frozenset("a an and both either of or".split())
+# "License" as a label or as the heading above a name; it counts as a word of its own.
+_LABEL = re.compile(r"\blicen[sc]e(?=[ \t]*:\s)|^[ \t#=*]*licen[sc]e[ \t:#=*]*$", re.MULTILINE)
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 _VERSION = re.compile(r"v?([0-9]+(?:\.[0-9]+)*?)(?:\.0)*")
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    return _WORD.findall(_LABEL.sub(" licenselabel ", (text or "").lower()))
 
 
 def _plain(words: Iterable[str]) -> tuple[list[str], list[int]]:
@@ -196,6 +198,10 @@ def templates() -> tuple[list[Template], list[Template]]:
     """Short notices, whose first telling words are the license's name, and full texts."""
     notices = [Template.of(spdx, f"{lead} {name}", (name,)) for spdx, names in NAMES.items() for name in names for lead in LEADS]
     notices += [Template.of(spdx, f"SPDX-License-Identifier: {spdx}", (f"Identifier: {spdx}",)) for spdx in NAMES if "Ref" not in spdx]
+    # "MIT licensed", and full titles with their version, need no lead.
+    alone = [(spdx, f"{name} licensed") for spdx, names in NAMES.items() for name in names]
+    alone += [(spdx, name) for spdx, names in NAMES.items() for name in names if "License" in name and re.search("[0-9]", name)]
+    notices += [Template.of(spdx, text, (text,)) for spdx, text in [*alone, ("MIT", "The MIT License (MIT)")]]
     notices += [Template.of(spdx, text, telling) for spdx, text, telling in WORDINGS]
     folder = files("reelscope.llm") / "license_texts"
     texts = [Template.of(f.name[:-4], f.read_text("utf-8"), TELLING.get(f.name[:-4], ())) for f in sorted(folder.iterdir(), key=lambda f: f.name)]
@@ -239,7 +245,7 @@ class Notices:
                 for t in self.by_name[name]:
                     before = _places(t.words, name)[0]
                     is_name = before + len(name) == len(t.words)
-                    if is_name and not (at and (words[at - 1] in JOINS or words[at - 1] == t.words[before - 1])):
+                    if before and is_name and not (at and (words[at - 1] in JOINS or words[at - 1] == t.words[before - 1])):
                         continue
                     m = t.match(words, at - before - REACH, at - before + len(t.words) + REACH * (not is_name))
                     if m and m[0] >= least * len(t.words) and m[2] - m[1] < len(t.words) + REACH:
