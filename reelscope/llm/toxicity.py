@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -107,7 +109,10 @@ def _weight(folded: str, lexicon: Lexicon) -> float:
     for end, (length, weight) in _automaton(lexicon).iter(folded):
         (spared if weight is None else hits).append((end - length + 1, end, weight))
     if spared:
-        hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b, _ in spared)]
+        # A hit lies inside an exception if one that starts no later reaches its end.
+        spared.sort(key=lambda s: s[:2])
+        starts, reach = [a for a, _, _ in spared], list(accumulate((b for _, b, _ in spared), max))
+        hits = [h for h in hits if not (at := bisect_right(starts, h[0])) or reach[at - 1] < h[1]]
     return sum(h[2] for h in hits)
 
 
@@ -168,7 +173,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         starts = F.broadcast(sample.sparkSession.createDataFrame([(s, len(s)) for s in stems], "stem string, n int"))
         lengths = sorted({len(s) for s in stems})
         begun = harmless.select("term", F.explode(F.array(*[F.substring("term", 1, n) for n in lengths])).alias("stem"))
-        exceptions = tuple(sorted(r[0] for r in begun.join(starts, "stem").select("term").distinct().limit(LEXICON_SIZE).collect()))
+        exceptions = tuple(sorted(r[0] for r in begun.join(starts, "stem").select("term").distinct().orderBy("term").limit(LEXICON_SIZE).collect()))
     raw = Lexicon(weights, exceptions)
     points = _with_density(sample.select("text", "toxic"), raw).select("toxic", "_density").toPandas()
     slope, offset = _logistic(points["_density"].to_numpy(), points["toxic"].to_numpy())

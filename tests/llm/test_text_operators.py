@@ -28,6 +28,19 @@ def test_exceptions_spare_a_match():
     assert toxicity.density("a scumble of paint", words) == 0.0 < toxicity.density("you scum", words)
 
 
+def test_many_exceptions_equal_a_pairwise_check():
+    lexicon = toxicity.Lexicon((("ab", 1.0), ("ba", 2.0), ("a a", 4.0)), ("aba", " ab a", "b ab"))
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        text = "".join(rng.choice(list("ab "), 60))
+
+        def spans(phrase):
+            return [(i, i + len(phrase)) for i in range(len(text)) if text.startswith(phrase, i)]
+        spared = [s for phrase in lexicon.exceptions for s in spans(phrase)]
+        expected = sum(w for phrase, w in lexicon.weights for a, b in spans(phrase) if not any(c <= a and b <= d for c, d in spared))
+        assert toxicity._weight(text, lexicon) == expected
+
+
 def test_toxicity_learns_and_scores(spark):
     # Made-up labels: texts with the invented word "grobnik" count as toxic.
     rows = [(i, f"plain words number{i % 50} here" + " grobnik" * (i % 5 == 0), int(i % 5 == 0)) for i in range(400)]
@@ -136,6 +149,16 @@ def test_license_names_and_versions_must_match():
     assert names("SPDX-License-Identifier: MPL-2.0") == ["MPL-2.0"]
 
 
+def test_short_license_forms():
+    scan = licenses.Notices(*licenses.templates()).scan
+    for text, license in {
+        "License: MIT": "MIT", "## License\n\nMIT\n": "MIT", "This project is MIT licensed.": "MIT", "The MIT License (MIT)": "MIT",
+        "Apache License, Version 2.0": "Apache-2.0", "Licence: GPLv3": "GPL-3.0"}.items():
+        assert [n[0] for n in scan(text, 0.8)] == [license], text
+    for text in ("She studied at MIT and got a license. MIT professors agreed.", "the license MIT gave", "License: see the file", "MIT"):
+        assert not scan(text, 0.8), text
+
+
 def test_full_license_texts_are_told_apart():
     notices, texts = licenses.templates()
     scan = licenses.Notices(notices, texts).scan
