@@ -180,6 +180,13 @@ def _blocking_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "key long, set_id long")
 
 
+def _tops(root: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The ends of the chains in ``root``, where every set points to itself or an earlier one."""
+    while (root[of] != of).any():
+        of = root[of]
+    return of
+
+
 def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
     """Links among one block's sets, or between two blocks: (set_id, root, links)."""
     # Whole rows that repeat bring their set again.
@@ -216,12 +223,19 @@ def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
         short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
         run = lengths[short]
         at = np.repeat(starts[short] - (np.cumsum(run) - run), run) + np.arange(int(run.sum()))
-        seen = np.bincount(listed[at], minlength=n)
-        found = np.flatnonzero(seen >= need - n_long)
-        found = found[(side[found] == 0) if crossed else (found < r)]
+        met = listed[at]
+        met = met[(side[met] == 0) if crossed else (met < r)]
+        if len(met) * 8 < n:  # count only the sets met, not the whole block
+            met.sort()
+            first = np.flatnonzero(np.append(True, met[1:] != met[:-1])) if len(met) else met
+            seen, found = np.diff(np.append(first, len(met))), met[first]
+        else:
+            seen = np.bincount(met, minlength=n)
+            found = np.arange(n)
+        enough = seen >= need - n_long
+        found, shared = found[enough], seen[enough]
         # Overlap that reaches the similarity, given both sizes.
         required = -(-percent * (size[found] + size[r]) // (100 + percent))
-        shared = seen[found]
         for left, one in zip(range(n_long, 0, -1), long):
             alive = shared + left >= required
             found, required, shared = found[alive], required[alive], shared[alive]
@@ -234,9 +248,9 @@ def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
         if len(found):
             links[r] += copies[found].sum()
             links[found] += copies[r]
-            joined = np.unique(np.append(root[found], root[r]))
-            if len(joined) > 1:
-                root[np.isin(root, joined)] = joined[0]
+            joined = _tops(root, np.append(found, r))
+            root[joined] = root[found] = root[r] = joined.min()
+    root = _tops(root, root)
     hit = links > 0
     return pa.table({"set_id": ids[hit], "root": ids[root[hit]], "links": links[hit]})
 
