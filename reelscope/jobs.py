@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.filters import Filters, ScalarArgs, date_range, scalar_predicate
-from reelscope.operators import approx, audit, cleaning, daily_views, dashboard, derived, entities, export, forecast
-from reelscope.operators import identity, outlier_history as outliers, remakes, reports, scoring, stats
+from reelscope.operators import account_trends, approx, audit, cleaning, daily_views, dashboard, derived, entities, export, forecast
+from reelscope.operators import identity, outlier_history as outliers, quarantine, remakes, reports, scoring, stats
 from reelscope.operators.context import Derived
 from reelscope.operators.dashboard import Active
 from reelscope.operators.sql_functions import register_winner_stats
@@ -318,6 +318,13 @@ def _store(spark: SparkSession, data_dir: str, label: str):
     return store
 
 
+def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save what the imports lose in a quarantine table of its own."""
+    deliveries = [read_table(spark, data_dir, n) for n in ("sheet_rows", "workbook_rows", "json_batches")]
+    store = TableStore(spark, new_run_dir(spark, "quarantine"), fresh=True)
+    return store.put("quarantine", quarantine.import_losses(*deliveries))
+
+
 def workbook_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "workbook-import")
     prepared = imports.prepare_workbook_rows(read_table(spark, data_dir, "workbook_rows"))
@@ -450,6 +457,20 @@ def outlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_history(read_table(spark, data_dir, "snapshots"))
 
 
+def winner_follower_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _derived(spark, data_dir, False, False)
+    return account_trends.winner_follower_gain(d.snapshots, d.latest)
+
+
+def manager_handover_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = _derived(spark, data_dir, False, False)
+    return account_trends.manager_handover_effect(d.snapshots, d.latest)
+
+
+def account_reach_shift(spark: SparkSession, data_dir: str, min_posts: int = 5) -> DataFrame:
+    return account_trends.account_reach_shift(read_table(spark, data_dir, "snapshots"), min_posts)
+
+
 def remake_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _derived(spark, data_dir, False, False)
     return remakes.remake_performance(d.latest, d.medians)
