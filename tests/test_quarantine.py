@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 
 from reelscope import jobs
-from reelscope.operators.quarantine import batch_losses, delivery_losses, read_elements
 from reelscope.functions.cleaning import DAILY, HISTORY
+from reelscope.operators.quarantine import batch_losses, delivery_losses, read_elements
 from reelscope.schemas import PAYLOAD_COLUMNS
+from reelscope.sources.json_batches import expand_batches
 
 
 def _bound(spark, rows):
@@ -40,6 +41,16 @@ def test_malformed_batches_leave_others_alone(spark):
         ("json", "0", 4, "unreadable", "likes", '[1, {"x": "]"}]')}
 
 
+def test_the_loader_skips_only_what_is_quarantined(spark):
+    batches = ['[{"row_key": "a", "user_id": 9007199254740993}, 7, "{", null, {"row_key": "b", "caption": "]"}]', "[{'row_key': 'c'}]",
+               '[{"row_key": "d"}] more', '{"row_key": "e"}', ' [{"row_key": "f", "views": "1e2"}]\n']
+    table = spark.createDataFrame(list(enumerate(batches)), "batch_id long, batch string")
+    read = {(r.batch_id, r.position, r.row_key, r.user_id, r.views) for r in expand_batches(table).where("row_key is not null").collect()}
+    assert read == {(0, 0, "a", 9007199254740993, None), (0, 4, "b", None, None), (4, 0, "f", None, 100.0)}
+    lost = {tuple(r)[1:4] for r in batch_losses(table).collect()}
+    assert lost == {("0", k, "rejected") for k in (1, 2, 3)} | {(str(k), None, "bad_batch") for k in (1, 2, 3)}
+
+
 def test_values_keep_their_written_form():
     (keyed, values), = read_elements('[ {"row_key" : "k\\"", "views":1.50e2 , "likes" :"\\u0031", "views2": {}} ]')
     assert keyed and {v for v in values if v} == {"1.50e2", "1"}
