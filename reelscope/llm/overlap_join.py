@@ -224,7 +224,6 @@ def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
         run = lengths[short]
         at = np.repeat(starts[short] - (np.cumsum(run) - run), run) + np.arange(int(run.sum()))
         met = listed[at]
-        met = met[(side[met] == 0) if crossed else (met < r)]
         if len(met) * 8 < n:  # count only the sets met, not the whole block
             met.sort()
             first = np.flatnonzero(np.append(True, met[1:] != met[:-1])) if len(met) else met
@@ -233,6 +232,7 @@ def _search(table: pa.Table, percent: int, long_list: int) -> pa.Table:
             seen = np.bincount(met, minlength=n)
             found = np.arange(n)
         enough = seen >= need - n_long
+        enough &= (side[found] == 0) if crossed else (found < r)
         found, shared = found[enough], seen[enough]
         # Overlap that reaches the similarity, given both sizes.
         required = -(-percent * (size[found] + size[r]) // (100 + percent))
