@@ -161,3 +161,17 @@ def test_an_export_changes_only_the_months_it_sent_from(spark, scratch_dir):
     assert store.path("account_median") == medians
     full = derived.post_latest(store.read("snapshots"))
     assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
+
+
+def test_latest_rows_are_found_by_their_dates(spark, scratch_dir):
+    from tests.fixtures import golden_snapshots
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    snaps = golden_snapshots(spark)
+    twice = snaps.unionByName(snaps.where("row_key = 'p2__2026-03-02'"))
+    for table in (snaps, twice):
+        version = store.write_by_date("snapshots", table, "scrape_date")
+        newest = derived.newest_snapshots(store.read_path(version))
+        got = derived.latest_rows(store.read_dates(version, {str(r[0]) for r in newest.select("scrape_date").collect()}), newest)
+        assert rows_of(got.collect()) == rows_of(derived.post_latest(table).collect())
+    assert {str(r[0]) for r in store.read_dates(version, {"2026-03-01"}).select("scrape_date").collect()} == {"2026-03-01"}
