@@ -163,6 +163,25 @@ def test_an_export_changes_only_the_months_it_sent_from(spark, scratch_dir):
     assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
 
 
+def test_a_delivery_refreshes_only_the_months_of_its_posts(spark, sf_small, scratch_dir):
+    store = _store(spark, sf_small, os.path.join(scratch_dir, "store"))
+    refresh_derived(store)
+    before = store.manifest("post_latest")
+    known = store.read("post_latest").where(F.col("post_timestamp").isNotNull()).select("post_id")
+    sheet = read_table(spark, sf_small, "sheet_rows").where("scrape_date like '2026-03-2%' and username != ''")
+    one = sheet.join(known, "post_id", "left_semi").orderBy("delivery", "row_no").limit(1).select(*sheet.columns)
+    out = os.path.join(scratch_dir, "one")
+    one.coalesce(1).write.parquet(out)
+    landing = os.path.join(scratch_dir, "landing")
+    _land(glob.glob(os.path.join(out, "*.parquet")), landing, 0)
+    sj.daily_ingest_stream(store, read_landing(spark, landing, sheet.schema), os.path.join(scratch_dir, "ckpt"))
+    after = store.manifest("post_latest")
+    kept = [month for month in before if after.get(month) == before[month]]
+    assert 0 < len(kept) < len(before)
+    full = derived.post_latest(store.read("snapshots"))
+    assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
+
+
 def test_latest_rows_are_found_by_their_dates(spark, scratch_dir):
     from tests.fixtures import golden_snapshots
 
