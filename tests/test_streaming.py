@@ -182,6 +182,20 @@ def test_a_delivery_refreshes_only_the_months_of_its_posts(spark, sf_small, scra
     assert rows_of(store.read("post_latest").select(*full.columns).collect()) == rows_of(full.collect())
 
 
+def test_marking_again_rewrites_only_dates_with_unmarked_snapshots(spark, scratch_dir):
+    from reelscope.plans.merge import mark_in_store
+    from tests.fixtures import golden_snapshots
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    unmarked = F.when(F.col("post_id") == "p4", F.col("row_key") != "p4__2026-03-03").otherwise(F.col("transferred"))
+    store.commit(snapshots=store.write_by_date("snapshots", golden_snapshots(spark).withColumn("transferred", unmarked), "scrape_date"))
+    before = store.manifest("snapshots")
+    store.commit(snapshots=mark_in_store(store, spark.createDataFrame([("p4",)], "post_id string")))
+    after = store.manifest("snapshots")
+    assert {date for date in before if after[date] != before[date]} == {"2026-03-03"}
+    assert store.read("snapshots").where("post_id = 'p4' and not transferred").count() == 0
+
+
 def test_latest_rows_are_found_by_their_dates(spark, scratch_dir):
     from tests.fixtures import golden_snapshots
 
