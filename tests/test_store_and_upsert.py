@@ -38,6 +38,28 @@ def test_merge_overwrites_payload_with_nulls_and_keeps_protected(spark):
     assert len(fresh.id) == 36 and fresh.id.count("-") == 4
 
 
+def test_merge_leaves_undelivered_rows_where_they_are(spark, sf_small, monkeypatch):
+    stored = read_table(spark, sf_small, "snapshots").select(*SNAPSHOT_COLUMNS)
+    current = spark.createDataFrame(spark.sparkContext.parallelize(stored.collect(), 3), stored.schema)
+    incoming = current.where(F.crc32("row_key") % 10 == 0).select("row_key", *PAYLOAD_COLUMNS).withColumn("team", F.lit("new"))
+    places = {r[0]: r[1] for r in current.select("row_key", F.spark_partition_id()).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the delivery were large
+    try:
+        merged = merge_snapshots(current, incoming, T0).withColumn("place", F.spark_partition_id())
+        rows = merged.collect()
+        expected = rows_of(merged.drop("place").collect())
+        # With few marks most stored keys share one with a delivered key; the result is the same.
+        monkeypatch.setattr("reelscope.operators.joins.KEY_WORDS", 2)
+        crowded = rows_of(merge_snapshots(current, incoming, T0).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    delivered = {r.row_key for r in incoming.select("row_key").collect()}
+    assert 0 < len(delivered) < len(places) == len(rows)
+    assert all(r.team == "new" if r.row_key in delivered else r.place == places[r.row_key] for r in rows)
+    assert crowded == expected
+
+
 def test_daily_import_twice_equals_once(spark, sf_small, scratch_dir):
     from reelscope.plans.merge import organize_by_date
 
