@@ -208,3 +208,24 @@ def test_latest_rows_are_found_by_their_dates(spark, scratch_dir):
         got = derived.latest_rows(store.read_dates(version, {str(r[0]) for r in newest.select("scrape_date").collect()}), newest)
         assert rows_of(got.collect()) == rows_of(derived.post_latest(table).collect())
     assert {str(r[0]) for r in store.read_dates(version, {"2026-03-01"}).select("scrape_date").collect()} == {"2026-03-01"}
+
+
+def test_latest_posts_need_only_the_newest_two_snapshots(spark, sf_small, scratch_dir, monkeypatch):
+    from reelscope.plans.refresh import refresh_derived
+    from tests.fixtures import golden_snapshots
+
+    golden = golden_snapshots(spark)
+    undated = golden.where("row_key = 'p2__2026-03-02'").withColumn("scrape_date", F.lit(None).cast("date"))
+    for table in (golden, golden.where("row_key != 'p2__2026-03-02'").unionByName(undated)):
+        assert rows_of(derived.post_latest(derived.newest_two(table)).collect()) == rows_of(derived.post_latest(table).collect())
+
+    seen = []
+    whole = derived.post_latest
+    monkeypatch.setattr(derived, "post_latest", lambda rows: seen.append(rows.count()) or whole(rows))
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    snaps = read_table(spark, sf_small, "snapshots")
+    refreshed = refresh_derived(store, snaps)
+    ages = snaps.where("post_id is not null").groupBy("post_id").count()
+    needed = ages.agg(F.sum(F.least("count", F.lit(2)))).first()[0]
+    assert needed <= seen[0] < needed + snaps.count() / 100
+    assert rows_of(refreshed.collect()) == rows_of(whole(snaps).collect())
