@@ -229,3 +229,37 @@ def test_latest_posts_need_only_the_newest_two_snapshots(spark, sf_small, scratc
     needed = ages.agg(F.sum(F.least("count", F.lit(2)))).first()[0]
     assert needed <= seen[0] < needed + snaps.count() / 100
     assert rows_of(refreshed.collect()) == rows_of(whole(snaps).collect())
+
+
+def test_an_arrival_is_compared_only_in_the_dates_it_rewrote(spark, scratch_dir, monkeypatch):
+    from tests.fixtures import golden_snapshots
+
+    store = TableStore(spark, os.path.join(scratch_dir, "store"), fresh=True)
+    store.commit(snapshots=store.write_by_date("snapshots", golden_snapshots(spark), "scrape_date"))
+    refresh_derived(store)
+    # Made-up upsert batch that renames the account of one stored snapshot.
+    record = '[{"row_key": "p4__2026-03-03", "post_id": "p4", "scrape_date": "2026-03-03", "username": "renamed", "views": 7}]'
+    landing = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame([(0, record)], "batch_id long, batch string").coalesce(1).write.parquet(landing)
+
+    compared = []
+    images = sj.row_images
+
+    def seen(before, after, keys):
+        compared.extend({str(r[0]) for r in rows.select("scrape_date").distinct().collect()} for rows in (before, after))
+        return images(before, after, keys)
+
+    monkeypatch.setattr(sj, "row_images", seen)
+    arrivals = read_landing(spark, landing, spark.read.parquet(landing).schema)
+    sj.json_upsert_stream(store, arrivals, os.path.join(scratch_dir, "ckpt"))
+    assert compared == [{"2026-03-03"}, {"2026-03-03"}]
+
+    stored = store.read("snapshots")
+    latest = derived.post_latest(stored)
+    for name, full in [
+        ("post_latest", latest),
+        ("account_median", derived.account_median(latest)),
+        ("account_current", derived.account_current(stored)),
+        ("vertical_current", derived.vertical_current(stored)),
+    ]:
+        assert rows_of(store.read(name).select(*full.columns).collect()) == rows_of(full.collect()), name
